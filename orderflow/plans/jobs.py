@@ -23,6 +23,7 @@ from orderflow.operators import marts as M
 from orderflow.operators import quality as Q
 from orderflow.operators.upsert import changed_columns, merge_plan, newer_or_same_load
 from orderflow.plans import silver as S
+from orderflow.plans.refresh import merge_batch
 from orderflow.plans.gold import CITY_TABLE, FACT_TABLE, MERCHANT_TABLE, MINUTE_TABLE
 from orderflow.schemas import EVENT_COLUMNS, STATE_COLUMNS, WRITER_HEADER
 from orderflow.session import prepare, run_root
@@ -311,17 +312,11 @@ def incremental_merge(lake: Lake, bronze_rows: DataFrame, events: DataFrame,
     hours = sorted(r[0] for r in stored.select("batch_hour").distinct().collect())
     for hour in hours:
         stale = [lake.current.get(t) for t in (S.EVENTS_TABLE, S.STATE_TABLE)]
-        source = S.dedup_events(stored.filter(F.col("batch_hour") == hour))
-        old_orders = events.join(source.select("event_id"), "event_id", "left_semi") \
-            .select("order_id")
-        new_events = S.publish_events(lake, events, source)
-        touched = source.select("order_id").union(old_orders).distinct()
-        ranked = S.latest_orders(new_events.join(touched, "order_id", "left_semi"))
-        new_state = S.publish_state(lake, state, ranked, null_safe)
+        events, state = merge_batch(lake, stored.filter(F.col("batch_hour") == hour),
+                                    events, state, null_safe)
         for version in stale:
             if version is not None:
                 lake.retire(version)
-        events, state = new_events, new_state
     return events, state
 
 
@@ -357,3 +352,22 @@ def state_diff(left: DataFrame, right: DataFrame) -> DataFrame:
     return (joined.select(F.coalesce("a_order_id", "b_order_id").alias("order_id"),
                           side.alias("side"), changed.alias("changed"))
             .filter((F.col("side") != "both") | (F.size("changed") > 0)))
+
+
+# Export -------------------------------------------------------------------------
+
+def landing_export(spark: SparkSession, folder: str, batch_seconds: int = 3600) -> DataFrame:
+    """Export the events table as headed landing CSV batches by load hour.
+
+    Returns the exported text rows with their batch; the files are written
+    below a new folder under the checkpoint root, one folder per batch.
+    """
+    from orderflow.sources.landing import to_landing_text, write_landing
+
+    text = to_landing_text(event_history(spark, folder), batch_seconds)
+    root = run_root(spark, "export")
+    write_landing(text, root)
+    return spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False) \
+        .option("ignoreTrailingWhiteSpace", False).schema(
+            ", ".join(f"{c} string" for c in text.columns if c != "batch") + ", batch string"
+        ).csv(root).select(*text.columns)

@@ -163,19 +163,9 @@ def _cents(x: str) -> str:
             f"THEN round(TRY_CAST({x} AS DECIMAL(38,9)), 2) END")
 
 
-BRONZE_ROWS_SQL = f"WITH {_TYPED} SELECT * FROM bronze"
-
 BRONZE_PROFILE_SQL = f"""WITH {_TYPED}
 SELECT count(*) AS total, min(event_ts) AS min_event, max(event_ts) AS max_event FROM bronze"""
 
-BRONZE_REPLAY_SQL = f"""WITH {_TYPED}
-SELECT * FROM bronze
-UNION ALL
-SELECT event_id, order_id, event_type, event_ts, customer_id, merchant_id, city,
-       payment_method, order_status, items_count, subtotal, delivery_fee, discount, total,
-       updated_at, TIMESTAMPTZ '2024-05-13 06:00:00+00' AS ingestion_ts, source_file
-FROM bronze"""
-
 BRONZE_REJECTS_SQL = f"""WITH {_TYPED}
 SELECT l.event_id, l.event_type, l.event_ts, l.updated_at, l.order_id, l.customer_id,
        l.merchant_id, l.city, l.payment_method, l.items_count, l.subtotal, l.delivery_fee,
@@ -375,33 +365,17 @@ SELECT merchant_id, count(*) AS n_cities, list_sort(list(city) FILTER (WHERE cit
        AS cities
 FROM d GROUP BY merchant_id HAVING count(*) >= 2"""
 
-FULL_REFRESH_SQL = (f"WITH {_SOURCE}, {_state_plan(_GUARD)}, {_fact('new_state', 'merged')} "
-                    "SELECT * FROM fact")
-
-LAYER_COUNTS_SQL = (f"WITH {_SOURCE}, {_state_plan(_GUARD)}, {_fact('new_state', 'merged')}, "
-                    f"{_MINUTE} "
-                    "SELECT 'landing' AS layer, (SELECT count(*) FROM landing_events) AS n "
-                    "UNION ALL SELECT 'bronze', (SELECT count(*) FROM bronze) "
-                    "UNION ALL SELECT 'events', (SELECT count(*) FROM merged) "
-                    "UNION ALL SELECT 'orders', (SELECT count(*) FROM new_state) "
-                    "UNION ALL SELECT 'fact', (SELECT count(*) FROM fact) "
-                    "UNION ALL SELECT 'rollup', (SELECT count(*) FROM minute)")
-
-ROLLUP_RESTATEMENT_SQL = (
-    f"WITH {_SOURCE}, {_state_plan(_GUARD)}, "
-    + _fact('new_state', 'merged').replace("fact AS", "new_fact AS", 1) + ", "
-    + _fact('order_state', 'event_history') + ", "
-    + _MINUTE.replace("minute AS", "old_minute AS", 1) + ", "
-    + _MINUTE.replace("minute AS", "new_minute AS", 1).replace("FROM fact", "FROM new_fact")
-    + """
-SELECT coalesce(o.minute_ts, n.minute_ts) AS minute_ts,
-       CASE WHEN o.minute_ts IS NULL THEN n.city ELSE o.city END AS city,
-       CASE WHEN o.minute_ts IS NULL THEN 'added' WHEN n.minute_ts IS NULL THEN 'removed'
-            ELSE 'changed' END AS change,
-       o.orders_created AS old_orders, n.orders_created AS new_orders,
-       o.gross_total AS old_gross, n.gross_total AS new_gross
-FROM old_minute o FULL OUTER JOIN new_minute n
-  ON o.minute_ts = n.minute_ts AND o.city IS NOT DISTINCT FROM n.city
-WHERE o.minute_ts IS NULL OR n.minute_ts IS NULL
-   OR o.orders_created <> n.orders_created
-   OR round(o.gross_total, 2) IS DISTINCT FROM round(n.gross_total, 2)""")
+
+# Building blocks for restating composite jobs elsewhere.
+BRONZE_CTE = _TYPED
+EVENTS_MERGE_CTE = _SOURCE
+MINUTE_CTE = _MINUTE
+STATE_GUARD = _GUARD
+
+
+def state_merge_cte(guard: str = _GUARD) -> str:
+    return _state_plan(guard)
+
+
+def fact_cte(state: str, events: str) -> str:
+    return _fact(state, events)
