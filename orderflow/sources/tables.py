@@ -3,8 +3,8 @@
 Parquet has no MERGE and no atomic replace, and overwriting a path that the
 same query reads deletes its input before failing. So every write goes to a new
 version folder and readers are pointed at it only after the write succeeded:
-the catalog table's location moves to the new folder, which is also registered
-as a session view. A failed write leaves the previous version in place.
+the catalog table's location moves to the new folder. A failed write leaves the
+previous version in place.
 """
 
 from __future__ import annotations
@@ -63,6 +63,8 @@ class Lake:
     def create(self, table: str, schema: T.StructType, location: str | None = None,
                if_not_exists: bool = True) -> None:
         """Declare an empty typed table; a rerun is a no-op unless ``if_not_exists`` is off."""
+        if if_not_exists and table in self.current:
+            return
         location = location or self.new_version(table)
         guard = "IF NOT EXISTS " if if_not_exists else ""
         self.spark.sql(f"CREATE TABLE {guard}{self.name(table)} ({_ddl(schema)}) "
@@ -78,14 +80,13 @@ class Lake:
     def publish(self, df: DataFrame, table: str) -> DataFrame:
         """Write ``df`` as a new version of ``table`` and point readers to it.
 
-        Returns the written table, so later steps read the stored result
-        instead of recomputing the plan that produced it.
+        The version folder is new, so the write never touches a path that the
+        plan reads. Returns the written table, so later steps read the stored
+        result instead of recomputing the plan that produced it.
         """
         target = self.new_version(table)
-        if self.exists(table) and self.location(table).rstrip("/").endswith(target):
-            raise ValueError(f"refusing to overwrite the current version of {table}")
         df.write.mode("errorifexists").parquet(target)
-        if self.exists(table):
+        if table in self.current or self.exists(table):
             self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{target}'")
             self.spark.sql(f"REFRESH TABLE {self.name(table)}")
         else:
@@ -93,8 +94,7 @@ class Lake:
                            f"LOCATION '{target}'")
         self._made.append(target)
         self.current[table] = target
-        stored = self.spark.read.parquet(target)
-        stored.createOrReplaceTempView(f"{self.database}_{table}")
+        stored = self.spark.read.schema(df.schema).parquet(target)
         log.info("published %s at %s", table, target)
         return stored
 
