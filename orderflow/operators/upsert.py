@@ -24,19 +24,24 @@ Guard = Callable[[Callable[[str], Column], Callable[[str], Column]], Column]
 
 
 def _side(df: DataFrame, prefix: str, columns: Sequence[str]) -> DataFrame:
-    return df.select(*[F.col(c).alias(f"{prefix}{c}") for c in columns],
-                     F.lit(True).alias(f"{prefix}_present"))
+    # Column lists are passed as SQL text: one call per projection keeps plan
+    # building cheap when a job merges many small batches.
+    return df.selectExpr(*[f"`{c}` AS `{prefix}{c}`" for c in list(columns) + ["_present"]])
 
 
-def _checked(source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``source`` whose first key column raises an error where a key repeats."""
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    first = keys[0]
-    return source.withColumn(
-        first, F.when(n > 1, F.raise_error(F.concat(
+def _present(source: DataFrame, keys: Sequence[str], check_unique: bool) -> DataFrame:
+    """``source`` with a presence flag that raises an error where a key repeats.
+
+    The check rides on the flag rather than on the key, so the source keeps
+    the hash partitioning of an upstream window and the join shuffles it once.
+    """
+    flag = F.lit(True)
+    if check_unique:
+        n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+        flag = F.when(n > 1, F.raise_error(F.concat(
             F.lit("merge source has several rows for key "),
-            F.coalesce(F.col(first).cast("string"), F.lit("NULL")))))
-        .otherwise(F.col(first)))
+            F.coalesce(F.col(keys[0]).cast("string"), F.lit("NULL"))))).otherwise(flag)
+    return source.withColumn("_present", flag)
 
 
 def merge_plan(target: DataFrame, source: DataFrame, keys: Sequence[str],
@@ -47,10 +52,8 @@ def merge_plan(target: DataFrame, source: DataFrame, keys: Sequence[str],
     ``keep`` (both, guard false or NULL) or ``absent`` (target only). Columns
     of the two sides are prefixed ``t_`` and ``s_``.
     """
-    if check_unique:
-        source = _checked(source, keys)
-    t = _side(target, "t_", columns)
-    s = _side(source, "s_", columns)
+    t = _side(target.withColumn("_present", F.lit(True)), "t_", columns)
+    s = _side(_present(source, keys, check_unique), "s_", columns)
     cond = None
     for k in keys:
         eq = F.col(f"t_{k}") == F.col(f"s_{k}")
@@ -63,8 +66,9 @@ def merge_plan(target: DataFrame, source: DataFrame, keys: Sequence[str],
     def scol(c: str) -> Column:
         return F.col(f"s_{c}")
 
-    action = (F.when(F.col("t__present").isNull(), F.lit("insert"))
-              .when(F.col("s__present").isNull(), F.lit("absent"))
+    # The source flag is tested first so that its duplicate check always runs.
+    action = (F.when(F.col("s__present").isNull(), F.lit("absent"))
+              .when(F.col("t__present").isNull(), F.lit("insert"))
               .when(F.coalesce(guard(tcol, scol), F.lit(False)), F.lit("update"))
               .otherwise(F.lit("keep")))
     return joined.withColumn("_action", action)
@@ -74,9 +78,9 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
            columns: Sequence[str], guard: Guard, check_unique: bool = True) -> DataFrame:
     """One row per key: the source row where inserted or updated, else the target row."""
     plan = merge_plan(target, source, keys, columns, guard, check_unique)
-    take = F.col("_action").isin("insert", "update")
-    return plan.select(*[F.when(take, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")).alias(c)
-                         for c in columns])
+    take = "_action IN ('insert', 'update')"
+    return plan.selectExpr(*[f"CASE WHEN {take} THEN `s_{c}` ELSE `t_{c}` END AS `{c}`"
+                             for c in columns])
 
 
 def differs(a: Column, b: Column) -> Column:
