@@ -22,6 +22,9 @@ log = logging.getLogger("orderflow")
 
 EVENTS_TABLE = "silver_orders_events"
 STATE_TABLE = "silver_orders_state"
+# Storage keys: every merge joins the stored table on these.
+EVENTS_KEY = "event_id"
+STATE_KEY = "order_id"
 
 
 def dedup_events(bronze: DataFrame) -> DataFrame:
@@ -84,8 +87,8 @@ def state_merge_actions(target: DataFrame, source: DataFrame,
 
 def publish_events(lake: Lake, target: DataFrame, source: DataFrame) -> DataFrame:
     """Merge ``source`` into ``target`` and publish it as the lake's events table."""
-    lake.create(EVENTS_TABLE, EVENT_SCHEMA)
-    stored = lake.publish(merge_events(target, source), EVENTS_TABLE)
+    lake.create(EVENTS_TABLE, EVENT_SCHEMA, bucket_by=EVENTS_KEY)
+    stored = lake.publish(merge_events(target, source), EVENTS_TABLE, bucket_by=EVENTS_KEY)
     if log.isEnabledFor(logging.INFO):
         log.info("events: %d rows", stored.count())
     return stored
@@ -94,8 +97,9 @@ def publish_events(lake: Lake, target: DataFrame, source: DataFrame) -> DataFram
 def publish_state(lake: Lake, target: DataFrame, source: DataFrame,
                   null_safe: bool = False) -> DataFrame:
     """Merge ``source`` into ``target`` and publish it as the lake's state table."""
-    lake.create(STATE_TABLE, STATE_SCHEMA)
-    stored = lake.publish(merge_state(target, source, null_safe), STATE_TABLE)
+    lake.create(STATE_TABLE, STATE_SCHEMA, bucket_by=STATE_KEY)
+    stored = lake.publish(merge_state(target, source, null_safe), STATE_TABLE,
+                          bucket_by=STATE_KEY)
     if log.isEnabledFor(logging.INFO):
         log.info("orders: %d rows", stored.count())
         for row in stored.groupBy("order_status").count().orderBy(F.desc("count")).collect():

@@ -37,8 +37,12 @@ class Lake:
     on first use; its tables are external Parquet tables under ``root``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None,
+                 buckets: int | None = None):
         self.spark = spark
+        # Bucket count of keyed tables; a fixed count lets every version join
+        # on its key without shuffling the stored side.
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.root = root.rstrip("/")
         self.database = database or f"orderflow_{uuid.uuid4().hex[:10]}"
         self._made: list[str] = []
@@ -60,15 +64,22 @@ class Lake:
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
+    def _clustered(self, bucket_by: str | None) -> str:
+        return f" CLUSTERED BY (`{bucket_by}`) INTO {self.buckets} BUCKETS" if bucket_by else ""
+
     def create(self, table: str, schema: T.StructType, location: str | None = None,
-               if_not_exists: bool = True) -> None:
-        """Declare an empty typed table; a rerun is a no-op unless ``if_not_exists`` is off."""
+               if_not_exists: bool = True, bucket_by: str | None = None) -> None:
+        """Declare an empty typed table; a rerun is a no-op unless ``if_not_exists`` is off.
+
+        ``bucket_by`` stores the table hashed into the lake's bucket count on
+        that key, so joins and windows on the key reuse the stored layout.
+        """
         if if_not_exists and table in self.current:
             return
         location = location or self.new_version(table)
         guard = "IF NOT EXISTS " if if_not_exists else ""
         self.spark.sql(f"CREATE TABLE {guard}{self.name(table)} ({_ddl(schema)}) "
-                       f"USING parquet LOCATION '{location}'")
+                       f"USING parquet{self._clustered(bucket_by)} LOCATION '{location}'")
 
     def location(self, table: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
@@ -77,24 +88,33 @@ class Lake:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    def publish(self, df: DataFrame, table: str) -> DataFrame:
+    def publish(self, df: DataFrame, table: str, bucket_by: str | None = None) -> DataFrame:
         """Write ``df`` as a new version of ``table`` and point readers to it.
 
         The version folder is new, so the write never touches a path that the
         plan reads. Returns the written table, so later steps read the stored
-        result instead of recomputing the plan that produced it.
+        result instead of recomputing the plan that produced it. A table
+        declared with ``bucket_by`` must always be published with it.
         """
         target = self.new_version(table)
-        df.write.mode("errorifexists").parquet(target)
+        if bucket_by:
+            staging = f"{table}__{target.rsplit('/', 1)[-1].replace('-', '_')}"
+            (df.write.mode("errorifexists").format("parquet")
+             .bucketBy(self.buckets, bucket_by).option("path", target)
+             .saveAsTable(self.name(staging)))
+            # The staging entry only described the files; dropping it keeps them.
+            self.spark.sql(f"DROP TABLE {self.name(staging)}")
+        else:
+            df.write.mode("errorifexists").parquet(target)
         if table in self.current or self.exists(table):
             self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{target}'")
             self.spark.sql(f"REFRESH TABLE {self.name(table)}")
         else:
-            self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet "
-                           f"LOCATION '{target}'")
+            self.spark.sql(f"CREATE TABLE {self.name(table)} ({_ddl(df.schema)}) "
+                           f"USING parquet{self._clustered(bucket_by)} LOCATION '{target}'")
         self._made.append(target)
         self.current[table] = target
-        stored = self.spark.read.schema(df.schema).parquet(target)
+        stored = self.table(table) if bucket_by else self.spark.read.schema(df.schema).parquet(target)
         log.info("published %s at %s", table, target)
         return stored
 
