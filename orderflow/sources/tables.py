@@ -10,6 +10,7 @@ previous version in place.
 from __future__ import annotations
 
 import itertools
+from concurrent.futures import ThreadPoolExecutor
 import logging
 import uuid
 
@@ -88,14 +89,8 @@ class Lake:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    def publish(self, df: DataFrame, table: str, bucket_by: str | None = None) -> DataFrame:
-        """Write ``df`` as a new version of ``table`` and point readers to it.
-
-        The version folder is new, so the write never touches a path that the
-        plan reads. Returns the written table, so later steps read the stored
-        result instead of recomputing the plan that produced it. A table
-        declared with ``bucket_by`` must always be published with it.
-        """
+    def write_version(self, df: DataFrame, table: str, bucket_by: str | None = None) -> str:
+        """Write ``df`` to a new version folder of ``table``; readers do not see it yet."""
         target = self.new_version(table)
         if bucket_by:
             staging = f"{table}__{target.rsplit('/', 1)[-1].replace('-', '_')}"
@@ -106,17 +101,43 @@ class Lake:
             self.spark.sql(f"DROP TABLE {self.name(staging)}")
         else:
             df.write.mode("errorifexists").parquet(target)
+        return target
+
+    def point(self, table: str, target: str, schema: T.StructType,
+              bucket_by: str | None = None) -> DataFrame:
+        """Point readers of ``table`` to the written version ``target`` and read it."""
         if table in self.current or self.exists(table):
             self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{target}'")
             self.spark.sql(f"REFRESH TABLE {self.name(table)}")
         else:
-            self.spark.sql(f"CREATE TABLE {self.name(table)} ({_ddl(df.schema)}) "
+            self.spark.sql(f"CREATE TABLE {self.name(table)} ({_ddl(schema)}) "
                            f"USING parquet{self._clustered(bucket_by)} LOCATION '{target}'")
         self._made.append(target)
         self.current[table] = target
-        stored = self.table(table) if bucket_by else self.spark.read.schema(df.schema).parquet(target)
         log.info("published %s at %s", table, target)
-        return stored
+        return self.table(table) if bucket_by else self.spark.read.schema(schema).parquet(target)
+
+    def publish(self, df: DataFrame, table: str, bucket_by: str | None = None) -> DataFrame:
+        """Write ``df`` as a new version of ``table`` and point readers to it.
+
+        The version folder is new, so the write never touches a path that the
+        plan reads. Returns the written table, so later steps read the stored
+        result instead of recomputing the plan that produced it. A table
+        declared with ``bucket_by`` must always be published with it.
+        """
+        return self.point(table, self.write_version(df, table, bucket_by), df.schema, bucket_by)
+
+    def publish_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Publish independent tables, writing them as concurrent Spark jobs.
+
+        Small writes leave most of a cluster idle, so independent outputs are
+        submitted together; each table is repointed only after all writes
+        succeeded, so readers never see half of a rebuild.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            futures = {t: pool.submit(self.write_version, df, t) for t, df in tables.items()}
+            targets = {t: f.result() for t, f in futures.items()}
+        return {t: self.point(t, targets[t], tables[t].schema) for t in tables}
 
     def retire(self, version: str) -> None:
         """Delete a superseded version folder that this lake wrote in this run."""
