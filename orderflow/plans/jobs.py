@@ -27,7 +27,7 @@ from orderflow.plans.refresh import merge_batch
 from orderflow.plans.gold import CITY_TABLE, FACT_TABLE, MERCHANT_TABLE, MINUTE_TABLE
 from orderflow.schemas import EVENT_COLUMNS, STATE_COLUMNS, WRITER_HEADER
 from orderflow.session import prepare, run_root
-from orderflow.sources.tables import Lake
+from orderflow.sources.tables import Lake, as_view
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -235,6 +235,19 @@ def status_first_reached(spark: SparkSession, folder: str) -> DataFrame:
     return Q.status_first_reached(event_history(spark, folder))
 
 
+def orders_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's newest event in the events table, shaped as a state row.
+
+    Also named ``vw_latest_orders`` for the session, for SQL readers.
+    """
+    return as_view(S.latest_orders(event_history(spark, folder)), "vw_latest_orders")
+
+
+def order_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's creation time: its earliest event time over all event types."""
+    return M.first_seen(event_history(spark, folder))
+
+
 def status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per current status, largest first."""
     return M.status_counts(order_state(spark, folder))

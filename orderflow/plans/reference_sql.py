@@ -305,6 +305,11 @@ STATE_WITHOUT_EVENTS_SQL = """SELECT order_id, order_status, last_event_ts, upda
 FROM order_state s
 WHERE NOT EXISTS (SELECT 1 FROM event_history e WHERE e.order_id = s.order_id)"""
 
+ORDERS_LATEST_SQL = f"WITH {_latest('event_history', 'latest')} SELECT * FROM latest"
+
+ORDER_FIRST_SEEN_SQL = """SELECT order_id, min(event_ts) AS created_ts FROM event_history
+GROUP BY order_id"""
+
 STATUS_FIRST_REACHED_SQL = """SELECT order_id, order_status, min(event_ts) AS first_ts,
        count(*) AS events
 FROM event_history GROUP BY order_id, order_status"""

@@ -31,6 +31,12 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [spark.read.parquet(f"{folder.rstrip('/')}/{n}.parquet") for n in names]
 
 
+def as_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a query for the session, so SQL can read it; returns ``df``."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 class Lake:
     """Tables of one lake: a storage root plus a catalog database.
 

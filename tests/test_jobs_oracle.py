@@ -37,6 +37,8 @@ CASES = {
     "gold_dim_merchant": R.GOLD_DIM_MERCHANT_SQL,
     "gold_orders_minute": R.GOLD_ORDERS_MINUTE_SQL,
     "merchant_multi_city": R.MERCHANT_MULTI_CITY_SQL,
+    "orders_latest": R.ORDERS_LATEST_SQL,
+    "order_first_seen": R.ORDER_FIRST_SEEN_SQL,
 }
 
 ORDERED = {

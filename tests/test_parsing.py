@@ -54,3 +54,18 @@ def test_timestamp_reads_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert v == int(dt.datetime(2024, 5, 10, 12, 3, 44, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_format_id_keeps_all_digits(spark):
+    from orderflow.functions.formatting import format_id
+    got = [r[0] for r in spark.createDataFrame([(1,), (123456,), (1000000,)], "n int")
+           .select(format_id(F.col("n"), "e-", 6)).collect()]
+    assert got == ["e-000001", "e-123456", "e-1000000"]
+
+
+def test_timestamp_text_round_trips(spark):
+    from orderflow.functions.formatting import format_timestamp
+    text = "2024-05-10T12:03:44Z"
+    got = spark.createDataFrame([(text,)], "s string") \
+        .select(format_timestamp(parse_timestamp(F.col("s")))).first()[0]
+    assert got == text
