@@ -77,9 +77,9 @@ def apply_batches(events: dict, state: dict, batches):
     """Merge each batch of bronze rows in turn, re-ranking the touched orders."""
     for rows in batches:
         source = dedup(rows)
-        touched = {s["order_id"] for s in source.values()}
-        touched |= {events[e]["order_id"] for e in source if e in events}
+        touched = {events[e]["order_id"] for e in source if e in events}
         events = merge_events(events, source)
+        touched |= {events[e]["order_id"] for e in source}
         state = merge_state(state, latest(events, touched))
     return events, state
 
