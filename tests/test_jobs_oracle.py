@@ -3,7 +3,7 @@
 import pytest
 
 from orderflow.plans import jobs as J
-from orderflow.plans import reference_sql as R
+from orderflow.plans import sql_restatements as R
 
 from compare import assert_same_rows, duck
 
