@@ -87,7 +87,7 @@ def state_merge_actions(target: DataFrame, source: DataFrame,
 
 def publish_events(lake: Lake, target: DataFrame, source: DataFrame) -> DataFrame:
     """Merge ``source`` into ``target`` and publish it as the lake's events table."""
-    lake.create(EVENTS_TABLE, EVENT_SCHEMA, bucket_by=EVENTS_KEY)
+    lake.create(EVENTS_TABLE, EVENT_SCHEMA, bucket_by=EVENTS_KEY, size_hint=target)
     stored = lake.publish(merge_events(target, source), EVENTS_TABLE, bucket_by=EVENTS_KEY)
     if log.isEnabledFor(logging.INFO):
         log.info("events: %d rows", stored.count())
@@ -97,7 +97,7 @@ def publish_events(lake: Lake, target: DataFrame, source: DataFrame) -> DataFram
 def publish_state(lake: Lake, target: DataFrame, source: DataFrame,
                   null_safe: bool = False) -> DataFrame:
     """Merge ``source`` into ``target`` and publish it as the lake's state table."""
-    lake.create(STATE_TABLE, STATE_SCHEMA, bucket_by=STATE_KEY)
+    lake.create(STATE_TABLE, STATE_SCHEMA, bucket_by=STATE_KEY, size_hint=target)
     stored = lake.publish(merge_state(target, source, null_safe), STATE_TABLE,
                           bucket_by=STATE_KEY)
     if log.isEnabledFor(logging.INFO):

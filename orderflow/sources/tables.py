@@ -45,11 +45,15 @@ class Lake:
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None,
-                 buckets: int | None = None):
+                 buckets: int | None = None, bucket_bytes: int = 256 << 20):
         self.spark = spark
-        # Bucket count of keyed tables; a fixed count lets every version join
-        # on its key without shuffling the stored side.
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # Keyed tables keep one bucket count for all their versions, so every
+        # version joins on its key without shuffling the stored side. Unless
+        # given, it is sized from the table's first data, about
+        # ``bucket_bytes`` of Parquet per bucket.
+        self.buckets = buckets
+        self.bucket_bytes = bucket_bytes
+        self._bucket_counts: dict[str, int] = {}
         self.root = root.rstrip("/")
         self.database = database or f"orderflow_{uuid.uuid4().hex[:10]}"
         self._made: list[str] = []
@@ -71,22 +75,43 @@ class Lake:
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
-    def _clustered(self, bucket_by: str | None) -> str:
-        return f" CLUSTERED BY (`{bucket_by}`) INTO {self.buckets} BUCKETS" if bucket_by else ""
+    def bucket_count(self, table: str, size_hint: DataFrame | None = None) -> int:
+        """The bucket count of ``table``, fixed on first use."""
+        if table not in self._bucket_counts:
+            n = self.buckets
+            if n is None:
+                size = 0
+                if size_hint is not None:
+                    stats = size_hint._jdf.queryExecution().optimizedPlan().stats()
+                    size = int(str(stats.sizeInBytes()))
+                # Unknown sizes estimate as huge; the shuffle width caps them.
+                cap = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+                n = max(1, min(cap, -(-size // self.bucket_bytes)))
+            self._bucket_counts[table] = n
+        return self._bucket_counts[table]
+
+    def _clustered(self, table: str, bucket_by: str | None) -> str:
+        if not bucket_by:
+            return ""
+        return f" CLUSTERED BY (`{bucket_by}`) INTO {self.bucket_count(table)} BUCKETS"
 
     def create(self, table: str, schema: T.StructType, location: str | None = None,
-               if_not_exists: bool = True, bucket_by: str | None = None) -> None:
+               if_not_exists: bool = True, bucket_by: str | None = None,
+               size_hint: DataFrame | None = None) -> None:
         """Declare an empty typed table; a rerun is a no-op unless ``if_not_exists`` is off.
 
         ``bucket_by`` stores the table hashed into the lake's bucket count on
-        that key, so joins and windows on the key reuse the stored layout.
+        that key, so joins and windows on the key reuse the stored layout;
+        ``size_hint`` is data of about the table's size, used to size buckets.
         """
         if if_not_exists and table in self.current:
             return
+        if bucket_by:
+            self.bucket_count(table, size_hint)
         location = location or self.new_version(table)
         guard = "IF NOT EXISTS " if if_not_exists else ""
         self.spark.sql(f"CREATE TABLE {guard}{self.name(table)} ({_ddl(schema)}) "
-                       f"USING parquet{self._clustered(bucket_by)} LOCATION '{location}'")
+                       f"USING parquet{self._clustered(table, bucket_by)} LOCATION '{location}'")
 
     def location(self, table: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
@@ -101,7 +126,7 @@ class Lake:
         if bucket_by:
             staging = f"{table}__{target.rsplit('/', 1)[-1].replace('-', '_')}"
             (df.write.mode("errorifexists").format("parquet")
-             .bucketBy(self.buckets, bucket_by).option("path", target)
+             .bucketBy(self.bucket_count(table, df), bucket_by).option("path", target)
              .saveAsTable(self.name(staging)))
             # The staging entry only described the files; dropping it keeps them.
             self.spark.sql(f"DROP TABLE {self.name(staging)}")
@@ -117,7 +142,7 @@ class Lake:
             self.spark.sql(f"REFRESH TABLE {self.name(table)}")
         else:
             self.spark.sql(f"CREATE TABLE {self.name(table)} ({_ddl(schema)}) "
-                           f"USING parquet{self._clustered(bucket_by)} LOCATION '{target}'")
+                           f"USING parquet{self._clustered(table, bucket_by)} LOCATION '{target}'")
         self._made.append(target)
         self.current[table] = target
         log.info("published %s at %s", table, target)
