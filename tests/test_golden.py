@@ -10,7 +10,7 @@ from orderflow.schemas import EVENT_SCHEMA, RAW_SCHEMA, STATE_SCHEMA, WRITER_LAY
 B1 = dt.datetime(2024, 2, 1, 1, tzinfo=dt.timezone.utc)
 B2 = dt.datetime(2024, 2, 1, 2, tzinfo=dt.timezone.utc)
 
-# (batch, event, order, status, time, merchant, city, total)
+# Made-up events for the test: (batch, event, order, status, time, merchant, city, total)
 ROWS = [
     (B1, "e-000001", "o-1", "PLACED", "10:00:05", "5001", "Santos", "50"),
     (B1, "e-000002", "o-1", "CONFIRMED", "10:00:05", "5001", "Santos", "50"),

@@ -19,6 +19,7 @@ def _write(path, header, lines):
 
 
 def test_both_layouts_bind_by_name(spark, tmp_path):
+    # Made-up landing files for the test, including one with a foreign header.
     root = tmp_path / "landing"
     w = dict(zip(WRITER_LAYOUT, ["e-1", "CREATED", "2024-05-10T10:00:00Z",
                                  "2024-05-10T10:00:00Z", "o-1", "7", "20042", "Recife", "PIX",
@@ -36,6 +37,7 @@ def test_both_layouts_bind_by_name(spark, tmp_path):
 
 
 def test_short_and_long_lines_and_quotes(spark, tmp_path):
+    # Made-up, deliberately damaged lines for the test.
     root = tmp_path / "landing"
     header = ",".join(WRITER_LAYOUT)
     _write(str(root / "b" / "f.csv"), header,

@@ -31,7 +31,8 @@ def state(oid, u, i, total=10.0, status="PLACED"):
     return tuple(row[c] for c in STATE_COLUMNS)
 
 
-# (target, source) as (updated_at, ingestion_ts); the payloads differ by total.
+# Made-up rows for the test. (target, source) as (updated_at, ingestion_ts);
+# the payloads differ by total.
 # Expected: which side wins for the events merge and for the state merge.
 CASES = [
     (None, (1, 1), "source", "source"),
