@@ -49,8 +49,8 @@ class Lake:
         self.spark = spark
         # Keyed tables keep one bucket count for all their versions, so every
         # version joins on its key without shuffling the stored side. Unless
-        # given, it is sized from the table's first data, about
-        # ``bucket_bytes`` of Parquet per bucket.
+        # given, a table whose first data fits in ``bucket_bytes`` gets one
+        # bucket and any larger one the shuffle width.
         self.buckets = buckets
         self.bucket_bytes = bucket_bytes
         self._bucket_counts: dict[str, int] = {}
@@ -84,9 +84,11 @@ class Lake:
                 if size_hint is not None:
                     stats = size_hint._jdf.queryExecution().optimizedPlan().stats()
                     size = int(str(stats.sizeInBytes()))
-                # Unknown sizes estimate as huge; the shuffle width caps them.
-                cap = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-                n = max(1, min(cap, -(-size // self.bucket_bytes)))
+                # One file for a table that fits one bucket; otherwise the
+                # shuffle width, since a join reuses stored buckets only when
+                # there are at least as many as shuffle partitions.
+                width = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+                n = 1 if size <= self.bucket_bytes else width
             self._bucket_counts[table] = n
         return self._bucket_counts[table]
 
