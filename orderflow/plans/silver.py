@@ -85,6 +85,21 @@ def state_merge_actions(target: DataFrame, source: DataFrame,
             .select(F.col("s_order_id").alias("order_id"), F.col("_action").alias("action")))
 
 
+def touched_orders(events: DataFrame, source: DataFrame) -> DataFrame:
+    """Orders the source's event ids carry before and after merging ``source``.
+
+    One join of the events table with the source gives both: the target's
+    order_id, and the order_id of whichever side the guard keeps.
+    """
+    plan = merge_plan(events.select(*EVENT_COLUMNS), source.select(*EVENT_COLUMNS),
+                      ["event_id"], EVENT_COLUMNS, newer_or_same_load)
+    after = F.when(F.col("_action").isin("insert", "update"), F.col("s_order_id")) \
+        .otherwise(F.col("t_order_id"))
+    return (plan.filter(F.col("_action") != "absent")
+            .select(F.explode(F.array(F.col("t_order_id"), after)).alias("order_id"))
+            .filter(F.col("order_id").isNotNull()).distinct())
+
+
 def publish_events(lake: Lake, target: DataFrame, source: DataFrame) -> DataFrame:
     """Merge ``source`` into ``target`` and publish it as the lake's events table."""
     lake.create(EVENTS_TABLE, EVENT_SCHEMA, bucket_by=EVENTS_KEY, size_hint=target)
