@@ -45,3 +45,27 @@ def test_random_text_types_as_the_rules_say(spark, texts):
     for r in got:
         assert same(r.i, want_int(r.s)), r
         assert same(r.d, want_double(r.s)), r
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.integers(1999, 2030), st.integers(0, 13), st.integers(0, 32),
+                          st.integers(0, 25), st.integers(0, 61), st.integers(0, 61),
+                          st.sampled_from(["Z", "", "+00:00", ".5Z", "z"]),
+                          st.sampled_from(["T", " "])), min_size=1, max_size=30))
+def test_random_timestamps_parse_only_when_exact_and_real(spark, parts):
+    import datetime as dt
+    from orderflow.functions.parsing import parse_timestamp
+    texts = [f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}{z}"
+             for y, mo, d, h, mi, s, z, sep in parts]
+    got = (spark.createDataFrame([(t,) for t in texts], "s string")
+           .select("s", F.unix_seconds(parse_timestamp(F.col("s"))).alias("u")).collect())
+    for r in got:
+        m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z", r.s)
+        want = None
+        if m:
+            try:
+                want = int(dt.datetime(*map(int, m.groups()),
+                                       tzinfo=dt.timezone.utc).timestamp())
+            except ValueError:
+                want = None
+        assert r.u == want, r
