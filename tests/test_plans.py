@@ -22,3 +22,20 @@ def test_scans_prune_columns_and_push_filters(spark, tables):
     df = J.status_first_reached(spark, tables["sf0.001"])
     plan = _plan(df)
     assert "ReadSchema: struct<order_id:string,event_ts:timestamp,order_status:string>" in plan
+
+
+def test_rank_one_windows_cut_hot_keys_before_the_shuffle(spark, tables):
+    plan = _plan(J.silver_events_rebuild(spark, tables["sf0.001"]))
+    # A partial WindowGroupLimit below the exchange keeps one row per key per task.
+    before_shuffle = plan.split("Exchange hashpartitioning(event_id", 1)[1]
+    assert "WindowGroupLimit" in before_shuffle
+    plan = _plan(J.silver_state_rebuild(spark, tables["sf0.001"]))
+    assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_aggregations_combine_map_side(spark, tables):
+    plan = _plan(J.duplicate_deliveries(spark, tables["sf0.001"]))
+    assert "partial_count" in plan
+    from orderflow.operators.marts import orders_per_minute
+    plan = _plan(orders_per_minute(J.fact_plan(spark, tables["sf0.001"])))
+    assert "partial_count" in plan and "partial_min" in plan
