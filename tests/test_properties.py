@@ -62,3 +62,12 @@ def test_stored_side_of_a_merge_is_not_shuffled(spark, tables):
         ._jdf.queryExecution().executedPlan().toString()
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert exchanges and all("t_event_id" not in line for line in exchanges)
+
+
+def test_kept_and_rejected_rows_add_up(spark, tables):
+    from orderflow.operators.bronze import rejected_rows
+    for scale in ("sf0.01", "odd"):
+        raw = spark.read.parquet(f"{tables[scale]}/landing_events.parquet")
+        kept, rejected = bronze_rows(raw).count(), rejected_rows(raw)
+        assert kept + rejected.count() == raw.count()
+        assert rejected.filter(F.col("reason").isNull()).count() == 0
