@@ -148,7 +148,7 @@ class TokenFileWriter:
         storage, path = open_storage(address)
         storage.create_dir(os.path.dirname(path), recursive=True)
         places, footer = [], b""
-        with storage.open_output_stream(path) as file:
+        with storage.open_output_stream(path, compression=None) as file:
             file.write(MAGIC + table.pack())
             for number, ((names, parts), ids) in enumerate(zip(self.blocks, arrays, strict=True)):
                 lengths = np.array([len(part) // 4 for part in parts], "<i8")

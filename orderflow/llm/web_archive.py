@@ -47,7 +47,7 @@ class FrameWriter:
         self.address = new_file(folder, ".warc.zst")
         storage, path = open_storage(self.address)
         storage.create_dir(os.path.dirname(path), recursive=True)
-        self.file = storage.open_output_stream(path)
+        self.file = storage.open_output_stream(path, compression=None)
         self.compressor = zstandard.ZstdCompressor(level=3)
         self.records: list[tuple[str, bytes]] = []
         self.held = self.written = 0
