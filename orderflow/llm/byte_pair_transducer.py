@@ -35,9 +35,9 @@ from orderflow.llm.pieces import PieceEncoder
 #: What a text is split by before the merges: the pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States that are kept before the transducer is made anew.
-STATES = 200_000
+STATES = 400_000
 #: Matches whose ids are kept before they are forgotten, and the length from which none is.
-WORDS, LONG_WORD = 300_000, 64
+WORDS, LONG_WORD = 500_000, 64
 NEVER = 1 << 60
 
 

@@ -12,7 +12,7 @@ import re
 from collections.abc import Callable
 
 #: Distinct pieces that a worker remembers before it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 #: Longer pieces are encoded each time.
 LONGEST = 256
 BORDER = re.compile(r"(?<=\S)(?= \S)")
