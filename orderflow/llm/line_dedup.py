@@ -29,18 +29,19 @@ LEAST_WORDS_NEAR = 10
 
 
 def _words(line: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(F.lower(line), r"\s+", " ")), " ")
+    return F.split(F.trim(F.lower(line)), " ")
 
 
 def split_lines(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
-    """The lines with enough words: document, place, words, and two hashes of the words.
+    """The lines with enough words: document, place, text and words.
 
-    ``row`` tells documents with the same id and different texts apart.
+    ``row`` tells documents with the same id and different texts apart. Lines are
+    filtered inside their document's array, where each is split into words once.
     """
-    lines = documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("row"),
-                             F.posexplode(F.split(text, "\n")).alias("place", "line"))
-    words = lines.select("doc_id", "row", "place", _words("line").alias("words")).where(F.size("words") >= least_words)
-    return words.select("*", F.xxhash64("words").alias("hash"), F.xxhash64(F.lit(1), "words").alias("hash2"))
+    lines = F.transform(F.split(text, "\n"), lambda line, place: F.struct(
+        place.alias("place"), line.alias("line"), _words(line).alias("words")))
+    return documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("row"),
+                            F.inline(F.filter(lines, lambda line: F.size(line["words"]) >= least_words)))
 
 
 def _half_keys(words: Column) -> Column:
@@ -80,15 +81,16 @@ def find_repeats(documents: DataFrame, folder: str, *, least_words: int = LEAST_
     lines = split_lines(documents, least_words=least_words)
     place = F.struct("doc_id", "row", "place")
     halves = F.when(F.size("words") >= least_words_near, _half_keys(F.col("words")))
-    keyed = stored(lines.select("hash", "hash2", "doc_id", "row", "place", halves.alias("halves")), folder, "lines")
+    keyed = stored(lines.select(F.xxhash64("words").alias("hash"), F.xxhash64(F.lit(1), "words").alias("hash2"), "doc_id", "row", "place", halves.alias("halves")), folder, "lines")
     firsts = stored(keyed.groupBy("hash", "hash2").agg(
         F.min(place).alias("first"), F.count("*").alias("times"), F.first("halves").alias("halves")), folder, "distinct-lines")
 
-    half = firsts.where("halves is not null").select("hash", "hash2", "first", F.explode(F.array_distinct("halves")).alias("half"))
+    half = firsts.where("halves is not null").select("hash", F.explode(F.array_distinct("halves")).alias("half"))
     shared = half.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
-    alike = half.join(shared, "half").select("hash", "hash2", "first").distinct()
-    texts = lines.join(alike.select(F.col("first.row").alias("row"), F.col("first.place").alias("place"), "first"), ["row", "place"]).select(
-        "hash", "hash2", "first", "words").dropDuplicates(["hash", "hash2"])
+    alike = firsts.join(half.join(shared, "half").select("hash").distinct(), "hash", "left_semi").select(
+        F.col("first.row").alias("row"), F.col("first.place").alias("place"), "hash", "hash2", "first")
+    texts = split_lines(documents, least_words=least_words_near).select("row", "place", "line").join(
+        alike, ["row", "place"]).dropDuplicates(["hash", "hash2"]).select("hash", "hash2", "first", _words("line").alias("words"))
     texts = stored(texts, folder, "alike-lines")
     variants = stored(_variants(texts), folder, "variants")
     earliest = variants.groupBy("key").agg(*(F.min(F.when(F.col("side") == side, F.col("first"))).alias(f"first{side}") for side in range(3)))
