@@ -173,7 +173,8 @@ _COMPARED = [c for c in EVENT_COLUMNS if c not in ("event_id", "ingestion_ts", "
 
 def event_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Events whose re-delivery changes their content, with the changed columns."""
-    plan = merge_plan(event_history(spark, folder), events_source(spark, folder),
+    source = events_source(spark, folder)
+    plan = merge_plan(S.matching(event_history(spark, folder), source, "event_id"), source,
                       ["event_id"], EVENT_COLUMNS, newer_or_same_load, check_unique=False)
 
     def side(prefix):

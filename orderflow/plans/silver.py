@@ -62,8 +62,18 @@ def merge_state(target: DataFrame, source: DataFrame, null_safe: bool = False) -
                   ["order_id"], STATE_COLUMNS, state_guard(null_safe))
 
 
+def matching(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """The target's rows whose key the source holds.
+
+    Reports on a merge only need these. A small source is broadcast, so the
+    whole target isn't shuffled.
+    """
+    return target.join(source.select(key).distinct(), key, "left_semi")
+
+
 def events_merge_actions(target: DataFrame, source: DataFrame) -> DataFrame:
     """Per source event: inserted, updated or kept, and whether an update changed it."""
+    target = matching(target, source, "event_id")
     plan = merge_plan(target.select(*EVENT_COLUMNS), source.select(*EVENT_COLUMNS),
                       ["event_id"], EVENT_COLUMNS, newer_or_same_load)
     others = [c for c in EVENT_COLUMNS if c != "event_id"]
@@ -79,6 +89,7 @@ def events_merge_actions(target: DataFrame, source: DataFrame) -> DataFrame:
 def state_merge_actions(target: DataFrame, source: DataFrame,
                         null_safe: bool = False) -> DataFrame:
     """Per source order: inserted, updated or kept by the state upsert."""
+    target = matching(target, source, "order_id")
     plan = merge_plan(target.select(*STATE_COLUMNS), source.select(*STATE_COLUMNS),
                       ["order_id"], STATE_COLUMNS, state_guard(null_safe))
     return (plan.filter(F.col("_action") != "absent")
@@ -91,6 +102,7 @@ def touched_orders(events: DataFrame, source: DataFrame) -> DataFrame:
     One join of the events table with the source gives both: the target's
     order_id, and the order_id of whichever side the guard keeps.
     """
+    events = matching(events, source, "event_id")
     plan = merge_plan(events.select(*EVENT_COLUMNS), source.select(*EVENT_COLUMNS),
                       ["event_id"], EVENT_COLUMNS, newer_or_same_load)
     after = F.when(F.col("_action").isin("insert", "update"), F.col("s_order_id")) \

@@ -37,6 +37,10 @@ def as_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+#: Table property that tells published tables from those only declared.
+PUBLISHED = "orderflow.published"
+
+
 class Lake:
     """Tables of one lake: a storage root plus a catalog database.
 
@@ -60,6 +64,19 @@ class Lake:
         self.current: dict[str, str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
                   f"LOCATION '{self.root}/_catalog'")
+        self._continue_published()
+
+    def _continue_published(self) -> None:
+        """Go on from the tables that an earlier lake of this database published."""
+        for row in self.spark.sql(f"SHOW TABLES IN `{self.database}`").collect():
+            if row.namespace != self.database:
+                continue
+            about = {r.col_name: r.data_type for r in self.spark.sql(
+                f"DESCRIBE TABLE EXTENDED {self.name(row.tableName)}").collect()}
+            if PUBLISHED in about.get("Table Properties", ""):
+                self.current[row.tableName] = about["Location"]
+                if "Num Buckets" in about:
+                    self._bucket_counts[row.tableName] = int(about["Num Buckets"])
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -145,6 +162,8 @@ class Lake:
         else:
             self.spark.sql(f"CREATE TABLE {self.name(table)} ({_ddl(schema)}) "
                            f"USING parquet{self._clustered(table, bucket_by)} LOCATION '{target}'")
+        if table not in self.current:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ('{PUBLISHED}' = 'true')")
         self._made.append(target)
         self.current[table] = target
         log.info("published %s at %s", table, target)

@@ -68,3 +68,31 @@ def test_export_reads_back_to_the_same_values(spark, tables, tmp_path):
         events.select(F.date_trunc("hour", "ingestion_ts")).distinct().count()
     nan = [r for r in typed.collect() if r.total is not None and math.isnan(r.total)]
     assert len(nan) == events.filter(F.isnan("total")).count()
+
+
+def test_byte_order_mark_is_accepted(spark):
+    from orderflow.schemas import WRITER_HEADER
+    from orderflow.sources.landing import bind_by_header
+
+    # Made up for the test: one file that an editor saved with a byte-order mark.
+    text = "﻿" + WRITER_HEADER + "\n" + ",".join(f"v{i}" for i in range(15)) + "\n"
+    files = spark.createDataFrame([(text, "a.csv", None)], "_text string, source_file string, file_modified timestamp")
+    assert [r.event_id for r in bind_by_header(files).collect()] == ["v0"]
+
+
+def test_large_amounts_stay_in_the_sum(spark):
+    from pyspark.sql import functions as F
+
+    from orderflow.functions.money import exact_sum
+
+    rows = spark.createDataFrame([(1e30,), (5.0,), (None,)], "v double")
+    assert rows.agg(exact_sum(F.col("v"))).first()[0] == 1e30 + 5.0
+
+
+def test_new_lake_continues_published_tables(spark, tmp_path):
+    from orderflow.sources.tables import Lake
+
+    first = Lake(spark, str(tmp_path), "continued_lake")
+    first.publish(spark.range(3), "numbers")
+    again = Lake(spark, str(tmp_path), "continued_lake")
+    assert "numbers" in again.current and again.table("numbers").count() == 3
