@@ -72,7 +72,7 @@ def _variants(lines: DataFrame) -> DataFrame:
     longer = left_out.select("hash", "hash2", "first", F.xxhash64(F.lit("added"), F.col("size") - 1, "rest").alias("key"), F.lit(1).alias("side"))
     itself = words.groupBy("hash", "hash2", "size").agg(F.first("first").alias("first"), F.bit_xor(F.xxhash64("word", "at")).alias("rest"))
     shorter = itself.select("hash", "hash2", "first", F.xxhash64(F.lit("added"), "size", "rest").alias("key"), F.lit(2).alias("side"))
-    return changed.union(longer).union(shorter).distinct()
+    return changed.union(longer).union(shorter)
 
 
 def find_repeats(documents: DataFrame, folder: str, *, least_words: int = LEAST_WORDS,
