@@ -23,7 +23,9 @@ import gc
 import hashlib
 import os
 from array import array
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -204,7 +206,7 @@ class ByteCodec:
                 out.append(b"".join(found))
             return out
 
-        self.pieces = PieceEncoder(encode)
+        self.pieces = PieceEncoder(encode, np.array([len(token) for token in self.tokens]))
 
     def encode(self, texts: list[str]) -> list[array]:
         """The ids of each text."""
@@ -215,17 +217,19 @@ class ByteCodec:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+@lru_cache(maxsize=1)
+def worker_codec(ranks: bytes) -> ByteCodec:
+    """The codec that the tasks of a worker share, and so what it remembers."""
+    gc.disable()  # the tables hold no cycles, and going through them again and again is slow
+    return ByteCodec(read_ranks(ranks))
+
+
 def map_ids(frame: DataFrame, ranks: bytes, function, schema: str) -> DataFrame:
-    """Apply a function of (codec, batch) to the frame, with one codec for each task."""
+    """Apply a function of (codec, batch) to the frame, with one codec for each worker."""
     shared = frame.sparkSession.sparkContext.broadcast(ranks)
-    codec = None
 
     def mapped(batch: pa.RecordBatch) -> pa.RecordBatch:
-        nonlocal codec
-        if codec is None:
-            gc.disable()  # the tables hold no cycles, and going through them again and again is slow
-            codec = ByteCodec(read_ranks(shared.value))
-        return function(codec, batch)
+        return function(worker_codec(shared.value), batch)
 
     return map_batches(frame, mapped, schema)
 

@@ -10,19 +10,27 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import filterfalse
+
+import numpy as np
 
 #: Distinct pieces that a worker remembers before it starts anew.
 REMEMBERED = 1_000_000
 #: Longer pieces are encoded each time.
 LONGEST = 256
+#: New pieces that are encoded in one call.
+TOGETHER = 64
 BORDER = re.compile(r"(?<=\S)(?= \S)")
 
 
 class PieceEncoder:
-    """Encodes texts with a function that encodes a list of strings to little-endian 32-bit ids."""
+    """Encodes texts with a function that encodes a list of strings to little-endian 32-bit ids.
+
+    ``lengths`` holds each id's number of bytes.
+    """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], lengths: np.ndarray):
+        self.encode, self.lengths = encode, lengths
         self.known: dict[str, bytes | None] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
@@ -30,12 +38,15 @@ class PieceEncoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         split = [text.split(" ") for text in texts]
-        self._learn({piece for pieces in split for piece in pieces[1:]})
-        heads = self.encode([pieces[0] for pieces in split])
+        firsts = [pieces.pop(0) for pieces in split]
+        new: set[str] = set()
+        for pieces in split:
+            new.update(filterfalse(self.known.__contains__, pieces))
+        self._learn(list(new))
         out = []
-        for text, pieces, head in zip(texts, split, heads, strict=True):
-            found = [self.known.get(piece) for piece in pieces[1:]]
-            if None in found or len(pieces) > 1 and (not pieces[0] or pieces[0][-1].isspace()):
+        for text, pieces, first, head in zip(texts, split, firsts, self.encode(firsts), strict=True):
+            found = list(map(self.known.__getitem__, pieces))
+            if None in found or pieces and (not first or first[-1].isspace()):
                 out.append(self._encode_by_border(text))
             else:
                 out.append(head + b"".join(found))
@@ -44,14 +55,18 @@ class PieceEncoder:
     def _encode_by_border(self, text: str) -> bytes:
         """The ids of a text with runs of white space or very long pieces."""
         head, *rest = BORDER.split(text)
-        self._learn({piece[1:] for piece in rest})
+        self._learn(list({piece[1:] for piece in rest}.difference(self.known)))
         found = [self.known.get(piece[1:]) for piece in rest]
         return b"".join([*self.encode([head]), *(
             self.encode([piece])[0] if ids is None else ids for piece, ids in zip(rest, found, strict=True))])
 
-    def _learn(self, pieces: set[str]) -> None:
+    def _learn(self, new: list[str]) -> None:
         """Encode new pieces, each with the space before it; None marks those that can't stand alone."""
-        new = list(pieces.difference(self.known))
         alone = [p for p in new if p and len(p) <= LONGEST and not p[0].isspace() and not p[-1].isspace()]
         self.known.update(dict.fromkeys(new))
-        self.known.update(zip(alone, self.encode([" " + p for p in alone]), strict=True))
+        groups = [alone[start: start + TOGETHER] for start in range(0, len(alone), TOGETHER)]
+        # The ids of a group are cut where its pieces end.
+        ids = b"".join(self.encode([" " + " ".join(group) for group in groups]))
+        ends = np.cumsum([1 + len(piece.encode()) for piece in alone])
+        cuts = [0, *(4 * (1 + np.searchsorted(np.cumsum(self.lengths[np.frombuffer(ids, "<u4")]), ends))).tolist()]
+        self.known.update((piece, ids[start:end]) for piece, start, end in zip(alone, cuts, cuts[1:], strict=False))

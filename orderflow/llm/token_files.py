@@ -19,12 +19,14 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from orderflow.llm.batches import read_table, short_batches
 from orderflow.llm.files import new_file, open_storage, read_range
@@ -194,10 +196,22 @@ def read_table_of(address: str) -> FrequencyTable:
     return FrequencyTable.unpack(read_range(storage, path, len(MAGIC), 4 + 8 * count))
 
 
+def token_lengths(tokenizer: Tokenizer) -> np.ndarray:
+    """Number of bytes of each id: the vocabulary spells a byte as one character, special tokens as they are."""
+    lengths = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, number in tokenizer.get_vocab(with_added_tokens=False).items():
+        lengths[number] = len(token)
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        lengths[number] = len(token.content.encode())
+    return lengths
+
+
+@lru_cache(maxsize=1)
 def library_encoder(definition: str) -> PieceEncoder:
-    """Encodes texts by a tokenizer definition (the JSON text of the tokenizers library)."""
-    from tokenizers import Tokenizer
+    """Encodes texts by a tokenizer definition (the JSON text of the tokenizers library).
 
+    The tasks of a worker share it, and so what it remembers.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
 
@@ -205,7 +219,7 @@ def library_encoder(definition: str) -> PieceEncoder:
         found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(e)}I", *e.ids) for e in found]
 
-    return PieceEncoder(encode)
+    return PieceEncoder(encode, token_lengths(tokenizer))
 
 
 def write_token_files(documents: DataFrame, definition: str, folder: str, *,
