@@ -37,9 +37,11 @@ from orderflow.llm.pieces import PieceEncoder
 #: What a text is split by before the merges: the pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States that are kept before the transducer is made anew.
-STATES = 400_000
+STATES = 200_000
+#: Pairs of tokens that are remembered longer than the states, since they take more time to find out.
+NEIGHBOURS = 1_000_000
 #: Matches whose ids are kept before they are forgotten, and the length from which none is.
-WORDS, LONG_WORD = 500_000, 64
+WORDS, LONG_WORD = 150_000, 64
 NEVER = 1 << 60
 
 
@@ -92,8 +94,8 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.merges = Merges(ranks)
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self.neighbours: dict[int, bool] = {}
+        self.tokens = {rank: token for token, rank in ranks.items()}
         # The tokens' bytes as a tree: the node after a node and a byte, and the token that ends in a node.
         self.after: dict[int, int] = {}
         self.ending, self.inner = [-1], [True]
@@ -114,6 +116,8 @@ class Transducer:
         # A path: the last token all paths share, those it completed since, and the node its next token is at.
         # The path that has just completed a token comes last.
         start = (((-1,), 0),)
+        if len(self.neighbours) > NEIGHBOURS:
+            self.neighbours.clear()
         self.numbers = {start: 0}
         self.states = [start]
         self.steps: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]

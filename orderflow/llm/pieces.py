@@ -15,7 +15,7 @@ from itertools import filterfalse
 import numpy as np
 
 #: Distinct pieces that a worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 #: Longer pieces are encoded each time.
 LONGEST = 256
 #: New pieces that are encoded in one call.
