@@ -193,17 +193,19 @@ class ByteCodec:
 
         self.digits = [b"%d" % rank for rank in range(len(self.tokens))]
         words: dict[str, bytes] = {}
+        older: dict[str, bytes] = {}
 
         def encode(texts: list[str]) -> list[bytes]:
-            if len(words) > WORDS:
-                words.clear()
+            nonlocal words, older
+            if len(words) > WORDS // 2:
+                words, older = {}, words
             out = []
             for text in texts:
                 found = []
                 for match in matches.findall(text):
                     ids = words.get(match)
                     if ids is None:
-                        ids = array("I", transducer.encode(match.encode())).tobytes()
+                        ids = older.get(match) or array("I", transducer.encode(match.encode())).tobytes()
                         if len(match) < LONG_WORD:
                             words[match] = ids
                     found.append(ids)

@@ -14,7 +14,7 @@ from itertools import filterfalse
 
 import numpy as np
 
-#: Distinct pieces that a worker remembers before it starts anew.
+#: Distinct pieces that a worker remembers; those not seen for the longest time are forgotten.
 REMEMBERED = 300_000
 #: Longer pieces are encoded each time.
 LONGEST = 256
@@ -29,20 +29,21 @@ class PieceEncoder:
     ``lengths`` holds each id's number of bytes.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], lengths: np.ndarray):
-        self.encode, self.lengths = encode, lengths
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], lengths: np.ndarray, remembered: int = REMEMBERED):
+        self.encode, self.lengths, self.remembered = encode, lengths, remembered
         self.known: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        if len(self.known) > self.remembered // 2:
+            self.known, self.older = {}, self.known
         split = [text.split(" ") for text in texts]
         firsts = [pieces.pop(0) for pieces in split]
         new: set[str] = set()
         for pieces in split:
             new.update(filterfalse(self.known.__contains__, pieces))
-        self._learn(list(new))
+        self._learn(new)
         out = []
         for text, pieces, first, head in zip(texts, split, firsts, self.encode(firsts), strict=True):
             found = list(map(self.known.__getitem__, pieces))
@@ -55,13 +56,16 @@ class PieceEncoder:
     def _encode_by_border(self, text: str) -> bytes:
         """The ids of a text with runs of white space or very long pieces."""
         head, *rest = BORDER.split(text)
-        self._learn(list({piece[1:] for piece in rest}.difference(self.known)))
+        self._learn({piece[1:] for piece in rest}.difference(self.known))
         found = [self.known.get(piece[1:]) for piece in rest]
         return b"".join([*self.encode([head]), *(
             self.encode([piece])[0] if ids is None else ids for piece, ids in zip(rest, found, strict=True))])
 
-    def _learn(self, new: list[str]) -> None:
+    def _learn(self, new: set[str]) -> None:
         """Encode new pieces, each with the space before it; None marks those that can't stand alone."""
+        again = self.older.keys() & new
+        self.known.update((piece, self.older[piece]) for piece in again)
+        new = new - again
         alone = [p for p in new if p and len(p) <= LONGEST and not p[0].isspace() and not p[-1].isspace()]
         self.known.update(dict.fromkeys(new))
         groups = [alone[start: start + TOGETHER] for start in range(0, len(alone), TOGETHER)]

@@ -43,6 +43,8 @@ BLOCK_IDS = 1 << 20
 FILE_IDS = 1 << 24
 END_ID = 2
 NO_ID = -(1 << 63)
+#: Distinct pieces of text whose ids a worker remembers.
+REMEMBERED = 800_000
 PLACES = "part int, file int, block int, path string, offset long, size long, n_tokens long"
 
 
@@ -219,7 +221,7 @@ def library_encoder(definition: str) -> PieceEncoder:
         found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(e)}I", *e.ids) for e in found]
 
-    return PieceEncoder(encode, token_lengths(tokenizer))
+    return PieceEncoder(encode, token_lengths(tokenizer), REMEMBERED)
 
 
 def write_token_files(documents: DataFrame, definition: str, folder: str, *,
