@@ -27,7 +27,7 @@ from orderflow.plans.refresh import merge_batch
 from orderflow.plans.gold import CITY_TABLE, FACT_TABLE, MERCHANT_TABLE, MINUTE_TABLE
 from orderflow.schemas import EVENT_COLUMNS, STATE_COLUMNS, WRITER_HEADER
 from orderflow.session import prepare, run_root
-from orderflow.sources.landing import to_landing_text, write_landing
+from orderflow.sources.landing import read_export, to_landing_text, write_landing
 from orderflow.sources.tables import Lake, as_view
 
 
@@ -380,7 +380,4 @@ def landing_export(spark: SparkSession, folder: str, batch_seconds: int = 3600)
     text = to_landing_text(event_history(spark, folder), batch_seconds)
     root = run_root(spark, "export")
     write_landing(text, root)
-    return spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False) \
-        .option("ignoreTrailingWhiteSpace", False).schema(
-            ", ".join(f"{c} string" for c in text.columns if c != "batch") + ", batch string"
-        ).csv(root).select(*text.columns)
+    return read_export(spark, root).select(*text.columns)

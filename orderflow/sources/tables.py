@@ -5,14 +5,19 @@ same query reads deletes its input before failing. So every write goes to a new
 version folder and readers are pointed at it only after the write succeeded:
 the catalog table's location moves to the new folder. A failed write leaves the
 previous version in place.
+
+Which version of each table is the published one is also recorded under the
+lake's root, so a later session goes on from it even if its catalog is empty.
 """
 
 from __future__ import annotations
 
 import itertools
-from concurrent.futures import ThreadPoolExecutor
+import json
 import logging
+import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -26,19 +31,14 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Scan ``folder/<name>.parquet`` for each name."""
-    return [spark.read.parquet(f"{folder.rstrip('/')}/{n}.parquet") for n in names]
-
-
 def as_view(df: DataFrame, name: str) -> DataFrame:
     """Name a query for the session, so SQL can read it; returns ``df``."""
     df.createOrReplaceTempView(name)
     return df
 
 
-#: Table property that tells published tables from those only declared.
-PUBLISHED = "orderflow.published"
+#: Folder under a lake's root with a small record of each table's published version.
+RECORDS = "_published"
 
 
 class Lake:
@@ -62,21 +62,60 @@ class Lake:
         self.database = database or f"orderflow_{uuid.uuid4().hex[:10]}"
         self._made: list[str] = []
         self.current: dict[str, str] = {}
+        self._records: dict[str, str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
                   f"LOCATION '{self.root}/_catalog'")
         self._continue_published()
 
+    def _storage(self, address: str):
+        """The Hadoop file system of an address, and the address as its path."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(address)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
     def _continue_published(self) -> None:
-        """Go on from the tables that an earlier lake of this database published."""
-        for row in self.spark.sql(f"SHOW TABLES IN `{self.database}`").collect():
-            if row.namespace != self.database:
+        """Go on from the tables that an earlier lake published under this root."""
+        storage, folder = self._storage(f"{self.root}/{RECORDS}")
+        if not storage.exists(folder):
+            return
+        read = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString
+        for entry in storage.listStatus(folder):
+            records = {file.getPath().getName(): file.getPath() for file in storage.listStatus(entry.getPath())}
+            complete = [name for name in records if not name.startswith(".")]
+            if not complete:
                 continue
-            about = {r.col_name: r.data_type for r in self.spark.sql(
-                f"DESCRIBE TABLE EXTENDED {self.name(row.tableName)}").collect()}
-            if PUBLISHED in about.get("Table Properties", ""):
-                self.current[row.tableName] = about["Location"]
-                if "Num Buckets" in about:
-                    self._bucket_counts[row.tableName] = int(about["Num Buckets"])
+            file = storage.open(records[max(complete)])
+            try:
+                record = json.loads(read(file, "UTF-8"))
+            finally:
+                file.close()
+            table = entry.getPath().getName()
+            if record["buckets"]:
+                self._bucket_counts[table] = record["buckets"]
+            self._declare(table, record["location"], record["columns"], record["bucket_by"])
+            self.current[table] = record["location"]
+
+    def _record(self, table: str, target: str, columns: str, bucket_by: str | None) -> None:
+        """Note ``target`` as the published version; the newest complete record counts."""
+        folder, name = f"{self.root}/{RECORDS}/{table}", f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        storage, unfinished = self._storage(f"{folder}/.{name}")
+        file = storage.create(unfinished)
+        file.write(json.dumps({"location": target, "columns": columns, "bucket_by": bucket_by,
+                               "buckets": self.bucket_count(table) if bucket_by else None}).encode())
+        file.close()
+        if not storage.rename(unfinished, self._storage(f"{folder}/{name}")[1]):
+            raise OSError(f"could not record the published version of {table} in {folder}")
+        if table in self._records:
+            storage.delete(self._storage(self._records[table])[1], False)
+        self._records[table] = f"{folder}/{name}"
+
+    def _declare(self, table: str, target: str, columns: str, bucket_by: str | None) -> None:
+        """Point the catalog's table to ``target``, creating it where it is missing."""
+        if table in self.current or self.exists(table):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{target}'")
+            self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+        else:
+            self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}) "
+                           f"USING parquet{self._clustered(table, bucket_by)} LOCATION '{target}'")
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -132,10 +171,6 @@ class Lake:
         self.spark.sql(f"CREATE TABLE {guard}{self.name(table)} ({_ddl(schema)}) "
                        f"USING parquet{self._clustered(table, bucket_by)} LOCATION '{location}'")
 
-    def location(self, table: str) -> str:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
-        return next(r.data_type for r in rows if r.col_name == "Location")
-
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
@@ -156,14 +191,8 @@ class Lake:
     def point(self, table: str, target: str, schema: T.StructType,
               bucket_by: str | None = None) -> DataFrame:
         """Point readers of ``table`` to the written version ``target`` and read it."""
-        if table in self.current or self.exists(table):
-            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{target}'")
-            self.spark.sql(f"REFRESH TABLE {self.name(table)}")
-        else:
-            self.spark.sql(f"CREATE TABLE {self.name(table)} ({_ddl(schema)}) "
-                           f"USING parquet{self._clustered(table, bucket_by)} LOCATION '{target}'")
-        if table not in self.current:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ('{PUBLISHED}' = 'true')")
+        self._declare(table, target, _ddl(schema), bucket_by)
+        self._record(table, target, _ddl(schema), bucket_by)
         self._made.append(target)
         self.current[table] = target
         log.info("published %s at %s", table, target)
@@ -195,8 +224,6 @@ class Lake:
         """Delete a superseded version folder that this lake wrote in this run."""
         if version not in self._made:
             raise ValueError(f"{version} was not written by this run")
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(version)
-        path.getFileSystem(conf).delete(path, True)
+        storage, path = self._storage(version)
+        storage.delete(path, True)
         self._made.remove(version)

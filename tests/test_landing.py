@@ -93,6 +93,22 @@ def test_new_lake_continues_published_tables(spark, tmp_path):
     from orderflow.sources.tables import Lake
 
     first = Lake(spark, str(tmp_path), "continued_lake")
+    first.publish(spark.range(2), "numbers")
     first.publish(spark.range(3), "numbers")
-    again = Lake(spark, str(tmp_path), "continued_lake")
-    assert "numbers" in again.current and again.table("numbers").count() == 3
+    # The same database, and one that knows no tables, as after a restart without a shared catalog.
+    for database in ("continued_lake", "restarted_lake"):
+        again = Lake(spark, str(tmp_path), database)
+        assert "numbers" in again.current and again.table("numbers").count() == 3
+
+
+def test_exported_text_comes_back_unchanged(spark, tmp_path):
+    from orderflow.sources.landing import read_export
+
+    # Made-up, deliberately awkward city names for the test.
+    cities = ["a\nb", "a\r\nb", "", None, 'say "hi"', '"', "ends\\", 'both "\\', "a,b\\", " spaced ", "plain"]
+    rows = [tuple([f"e-{i}"] + [city if c == "city" else None for c in WRITER_LAYOUT[1:]] + ["batch_1"])
+            for i, city in enumerate(cities)]
+    text = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in (*WRITER_LAYOUT, "batch")))
+    write_landing(text, str(tmp_path / "export"))
+    found = {r.event_id: r.city for r in read_export(spark, str(tmp_path / "export")).collect()}
+    assert found == {f"e-{i}": city for i, city in enumerate(cities)}
