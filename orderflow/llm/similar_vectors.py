@@ -5,7 +5,8 @@ into intervals. The intervals of several projections form a vector's bucket in a
 table. Close vectors share a bucket in some table with high probability, and all
 vectors that do are compared exactly, in double precision. The number of
 projections grows with the logarithm of the number of vectors, so that chance
-meetings stay rare at any size.
+meetings stay rare at any size. The number of tables grows with it, so that close
+vectors are found at any size, too.
 
 Null vectors, zero vectors and those with missing, infinite or undefined
 components link with nothing. Equal vectors are hashed once and counted.
@@ -28,9 +29,10 @@ from orderflow.llm.stored import stored
 from orderflow.session import run_root
 
 COSINE = 0.95
-#: Tables, and the width of an interval of a projection.
-TABLES = 36
+#: Width of an interval of a projection.
 WIDTH = 2.0
+#: Highest chance that two vectors just close enough to link share no bucket.
+MISSED = 0.001
 #: Chance that two unrelated vectors fall into the same interval of this width.
 UNRELATED = 0.49
 
@@ -41,7 +43,19 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def bucket_keys(vectors: np.ndarray, projections: int, tables: int = TABLES, width: float = WIDTH) -> np.ndarray:
+def same_interval(cosine: float, width: float = WIDTH) -> float:
+    """Chance that two vectors of length one with this cosine fall into the same interval of a projection."""
+    ratio = width / math.sqrt(max(2 - 2 * cosine, 1e-12))
+    return math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-ratio * ratio / 2))
+
+
+def plan_tables(vectors: int, cosine: float = COSINE) -> tuple[int, int]:
+    """Projections of a table, and tables, for so many different vectors."""
+    projections = max(4, math.ceil(math.log(10 * max(vectors, 1)) / -math.log(UNRELATED)))
+    return projections, math.ceil(math.log(MISSED) / math.log1p(-same_interval(cosine) ** projections))
+
+
+def bucket_keys(vectors: np.ndarray, projections: int, tables: int, width: float = WIDTH) -> np.ndarray:
     """A bucket of each table for each vector of length one."""
     random = np.random.default_rng(vectors.shape[1])
     directions = random.standard_normal((vectors.shape[1], tables * projections))
@@ -61,8 +75,8 @@ def link_vectors(table: DataFrame, folder: str, *, vec_id: str = "vec_id", vecto
     rows = rows.select("vec_id", F.when(fit, F.xxhash64("vector")).alias("node"), F.when(fit, F.col("vector")).alias("vector"))
     classes = stored(rows.where("node is not null").groupBy("node").agg(
         F.count("*").alias("copies"), F.first("vector").alias("vector")), folder, "classes")
-    projections = max(4, math.ceil(math.log(10 * max(classes.count(), 1)) / -math.log(UNRELATED)))
-    hashed = stored(map_batches(classes, lambda batch: _hash_batch(batch, projections),
+    projections, tables = plan_tables(classes.count(), cosine)
+    hashed = stored(map_batches(classes, lambda batch: _hash_batch(batch, projections, tables),
                                 "node long, keys array<int>, payload binary"), folder, "hashed")
 
     def compare(nodes: np.ndarray, payload: np.ndarray, new: np.ndarray) -> list[np.ndarray]:
@@ -83,7 +97,7 @@ def link_vectors(table: DataFrame, folder: str, *, vec_id: str = "vec_id", vecto
         "vec_id", "n_links", F.coalesce("component_id", "vec_id").alias("component_id"))
 
 
-def _hash_batch(batch: pa.RecordBatch, projections: int) -> pa.RecordBatch | None:
+def _hash_batch(batch: pa.RecordBatch, projections: int, tables: int) -> pa.RecordBatch | None:
     parts = []
     vectors = batch.column("vector").to_pylist()
     for size in {len(vector) for vector in vectors}:
@@ -92,7 +106,7 @@ def _hash_batch(batch: pa.RecordBatch, projections: int) -> pa.RecordBatch | Non
         copies = batch.column("copies").to_numpy()[at]
         payload = np.column_stack([copies.astype(np.float64), scaled])
         parts.append(pa.RecordBatch.from_arrays([
-            batch.column("node").take(pa.array(at)), pa.array(list(bucket_keys(scaled, projections) + np.int32(size)), pa.list_(pa.int32())),
+            batch.column("node").take(pa.array(at)), pa.array(list(bucket_keys(scaled, projections, tables) + np.int32(size)), pa.list_(pa.int32())),
             pa.array([row.tobytes() for row in payload], pa.binary())], ["node", "keys", "payload"]))
     return pa.Table.from_batches(parts).combine_chunks().to_batches()[0] if parts else None
 

@@ -124,6 +124,20 @@ def test_similar_vectors_equal_brute_force(spark, folder):
     assert found[57].component_id == 2 and all(found[i].component_id == i and not found[i].n_links for i in (100, 101, 102))
 
 
+@pytest.mark.parametrize("count", [1, 2_000, 100_000, 10_000_000, 1_000_000_000])
+def test_close_vectors_share_a_bucket_in_tables_of_any_size(count):
+    projections, tables = similar_vectors.plan_tables(count)
+    assert (1 - similar_vectors.same_interval(0.95) ** projections) ** tables <= 0.001
+    if count > 10_000_000:
+        return
+    rng = np.random.default_rng(5)
+    left, other = (similar_vectors.unit(rng.standard_normal((1000, 32))) for _ in range(2))
+    across = similar_vectors.unit(other - (other * left).sum(1, keepdims=True) * left)
+    right = 0.95 * left + np.sqrt(1 - 0.95 ** 2) * across
+    keys = [similar_vectors.bucket_keys(side, projections, tables) for side in (left, right)]
+    assert (keys[0] == keys[1]).any(1).sum() >= 990
+
+
 def test_signatures_estimate_weighted_similarity():
     names = np.random.default_rng(8).integers(1, 1 << 63, 300, dtype=np.uint64)
     left, right = np.ones(300), np.ones(300)
