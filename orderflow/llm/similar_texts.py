@@ -7,7 +7,8 @@ the earliest point below the weight, and two texts agree in a slot with the
 probability of their weighted Jaccard similarity. Points are drawn in order of
 time, so most shingles are done after one. Bands of slots bring candidates
 together, signatures pick the strongest links among them, and these are verified
-on the whole texts' shingles.
+on the whole texts' shingles. Where one of them fails, the other candidates of its
+bucket are verified too, nearest first, unless their texts are in one class by then.
 
 Texts with fewer than five words are one shingle. Texts without words (null,
 empty, only signs) are classes of their own. A repeated document id with equal
@@ -16,6 +17,8 @@ text is the same document.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +37,8 @@ SIMILARITY = 0.8
 BANDS, BAND_SLOTS = 25, 5
 #: Signatures that agree less are not verified: five standard errors below the threshold.
 CANDIDATE = 0.62
+#: Candidates of each text that are verified before all others, after a strongest link failed.
+NEAREST = 8
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -88,16 +93,21 @@ def _sign_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
         pa.array([payload for _, payload in rows], pa.binary())], ["doc_id", "node", "keys", "payload"])
 
 
-def _strongest_links(nodes: np.ndarray, payload: np.ndarray, new: np.ndarray) -> list[np.ndarray]:
-    """Links that hold the candidates of a group together, each time the most similar one."""
-    signatures = payload.view(np.uint16)
-    agree = np.zeros(new.shape, np.float32)
-    left, right = np.nonzero(np.triu(new))
+def _agreement(signatures: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Share of equal slots for a symmetric matrix of pairs, 0 for those that are no candidates."""
+    agree = np.zeros(pairs.shape, np.float32)
+    left, right = np.nonzero(np.triu(pairs))
     for start in range(0, len(left), 100_000):
         a, b = left[start: start + 100_000], right[start: start + 100_000]
         agree[a, b] = (signatures[a] == signatures[b]).mean(1)
     agree = np.maximum(agree, agree.T)
     agree[agree < CANDIDATE] = 0
+    return agree
+
+
+def _strongest_links(nodes: np.ndarray, payload: np.ndarray, new: np.ndarray) -> list[np.ndarray]:
+    """Links that hold the candidates of a group together, each time the most similar one, and a number of the group."""
+    agree = _agreement(payload.view(np.uint16), new)
     free = agree.any(1)
     best, link = np.zeros(len(nodes), np.float32), np.zeros(len(nodes), np.int64)
     found = []
@@ -109,7 +119,59 @@ def _strongest_links(nodes: np.ndarray, payload: np.ndarray, new: np.ndarray) ->
         closer = agree[at] > best
         best[closer], link[closer] = agree[at][closer], at
     ends = np.array(found, np.int64).reshape(-1, 2)
-    return [nodes[ends[:, 0]], nodes[ends[:, 1]]]
+    group = np.bitwise_xor.reduce(mix(nodes.view(np.uint64))).view(np.int64)
+    return [nodes[ends[:, 0]], nodes[ends[:, 1]], np.full(len(ends), group)]
+
+
+def _links_between_classes(nodes: np.ndarray, payload: np.ndarray, new: np.ndarray, most: int | None) -> list[np.ndarray]:
+    """Candidates of a group that are in different classes: the nearest ones of each text, or all."""
+    signatures, root = (np.ascontiguousarray(part) for part in np.split(payload, [-8], 1))
+    root = root.view(np.int64)[:, 0]
+    agree = _agreement(signatures.view(np.uint16), new & (root[:, None] != root))
+    chosen = agree > 0
+    if most and most < len(nodes):
+        nearest = np.zeros_like(chosen)
+        np.put_along_axis(nearest, np.argpartition(-agree, most - 1, 1)[:, :most], True, 1)
+        chosen &= nearest | nearest.T
+    left, right = np.nonzero(np.triu(chosen))
+    return [nodes[left], nodes[right]]
+
+
+def _verify(links: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The links (a, b, group), and whether their texts are near-duplicates."""
+    def verify(batch: pa.RecordBatch) -> pa.RecordBatch:
+        bags: dict[int, tuple] = {}
+        near = []
+        for a, b, left, right in zip(*(batch.column(name) for name in ("a", "b", "left", "right")), strict=True):
+            for node, value in ((a.as_py(), left), (b.as_py(), right)):
+                if node not in bags:
+                    bags[node] = bag(value.as_buffer())
+            near.append(similarity(bags[a.as_py()], bags[b.as_py()]) >= least)
+        return batch.select(["a", "b", "group"]).append_column("near", pa.array(near, pa.bool_()))
+
+    pairs = links.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
+    return map_batches(pairs, verify, "a long, b long, group long, near boolean")
+
+
+def _connect(signed: DataFrame, texts: DataFrame, checked: DataFrame, least: float, folder: str) -> DataFrame:
+    """Classes (node, root) by the checked links and by all candidates that could still join two classes."""
+    roots = connected_components(checked.where("near"), f"{folder}/classes-0")
+    failed = checked.where("not near").select("group").distinct()
+    ends = checked.join(failed, "group", "left_semi").select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    unsettled = stored(signed.join(ends, "node", "left_semi").select("node", "keys", "payload"), folder, "unsettled")
+    if unsettled.isEmpty():
+        return roots
+    for step, most in enumerate((NEAREST, None), 1):
+        classed = unsettled.join(roots, "node", "left").select(
+            "node", "keys", F.concat("payload", F.unhex(F.lpad(F.hex(F.coalesce("root", "node")), 16, "0"))).alias("payload"))
+        links = compare_in_buckets(classed, partial(_links_between_classes, most=most), "a long, b long").selectExpr(
+            "least(a, b) as a", "greatest(a, b) as b", "0L as group").join(checked, ["a", "b"], "left_anti")
+        found = stored(_verify(stored(links, folder, f"candidates-{step}"), texts, least), folder, f"checked-{step}")
+        near = found.where("near").select("a", "b")
+        if not near.isEmpty():
+            roots = connected_components(roots.toDF("a", "b").union(near), f"{folder}/classes-{step}")
+        checked = checked.union(found)
+    return roots
 
 
 def text_node(text: str) -> Column:
@@ -123,25 +185,14 @@ def group_texts(documents: DataFrame, folder: str, *, doc_id: str = "doc_id", te
     rows = documents.select(F.col(doc_id).alias("doc_id"), text_node(text).alias("node"), text_bytes(text).alias("text"))
     signed = stored(map_batches(rows, _sign_batch, "doc_id long, node long, keys array<int>, payload binary").groupBy("node").agg(
         F.min("doc_id").alias("first"), F.first("keys").alias("keys"), F.first("payload").alias("payload")), folder, "signatures")
-    links = stored(compare_in_buckets(signed.where("keys is not null"), _strongest_links, "a long, b long").selectExpr(
-        "least(a, b) as a", "greatest(a, b) as b").distinct(), folder, "candidates")
+    links = stored(compare_in_buckets(signed.where("keys is not null"), _strongest_links, "a long, b long, group long").selectExpr(
+        "least(a, b) as a", "greatest(a, b) as b", "group"), folder, "candidates")
     linked = links.select("a").union(links.select("b")).distinct().withColumnRenamed("a", "node").join(
         signed.select("node", F.col("first").alias("doc_id")), "node")
     texts = stored(rows.join(linked, ["node", "doc_id"], "left_semi").dropDuplicates(["node"]).select("node", "text"),
                    folder, "linked-texts")
-    pairs = links.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-
-    def verify(batch: pa.RecordBatch) -> pa.RecordBatch:
-        bags: dict[int, tuple] = {}
-        keep = []
-        for a, b, left, right in zip(*(batch.column(name) for name in ("a", "b", "left", "right")), strict=True):
-            for node, value in ((a.as_py(), left), (b.as_py(), right)):
-                if node not in bags:
-                    bags[node] = bag(value.as_buffer())
-            keep.append(similarity(bags[a.as_py()], bags[b.as_py()]) >= least)
-        return batch.select(["a", "b"]).filter(pa.array(keep))
-
-    roots = connected_components(map_batches(pairs, verify, "a long, b long"), folder)
+    checked = stored(_verify(links, texts, least), folder, "checked")
+    roots = _connect(signed, texts, checked, least, folder)
     classes = signed.select("node", "first", F.col("keys").isNotNull().alias("worded")).join(roots, "node", "left")
     classes = classes.withColumn("root", F.coalesce("root", "node"))
     smallest = classes.groupBy("root").agg(F.min("first").alias("class_id"))

@@ -154,6 +154,25 @@ def test_near_duplicate_texts(spark, folder):
     assert {r.doc_id: r.class_id for r in found} == {5: 3, 3: 3, 9: 3, 4: 4, 7: 7, 8: 8, 6: 6} and len(found) == 8
 
 
+def test_classes_of_texts_near_the_threshold_equal_brute_force(spark, folder):
+    texts = []
+    for number in range(240):
+        words, changes = prose(number // 40, 200).split(), random.Random(number)
+        for place in changes.sample(range(200), changes.choice([2, 3, 3, 4])):
+            words[place] = f"new{number}"
+        texts.append(" ".join(words))
+    bags = [similar_texts.bag(text.encode()) for text in texts]
+    classes = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if classes[a] != classes[b] and similar_texts.similarity(bags[a], bags[b]) >= 0.8:
+                low, high = sorted((classes[a], classes[b]))
+                classes = [low if root == high else root for root in classes]
+    rows = spark.createDataFrame([(i, text, "") for i, text in enumerate(texts)], DOCUMENTS)
+    found = {r.doc_id: r.class_id for r in similar_texts.group_texts(rows, f"{folder}/threshold").collect()}
+    assert [found[i] for i in range(len(texts))] == classes
+
+
 def test_lines_one_word_apart_go(spark, folder):
     line = prose(4, 20)
     words = line.split()
