@@ -11,7 +11,7 @@ which any two lines one word apart do.
 
 The earliest line, by document id and place, stays. Lines below ``least_words``
 always stay. Null and empty texts stay as they are. A document that loses lines
-and keeps only short ones is left out. Rows that repeat in full are one document.
+is left out if none of those it keeps has any text. Rows that repeat in full are one document.
 """
 
 from __future__ import annotations
@@ -125,7 +125,7 @@ def drop_repeated_lines(documents: DataFrame, folder: str, *, least_words: int =
     marked = documents.withColumn("_row", F.xxhash64("doc_id", "text")).join(removed.withColumnRenamed("row", "_row"), "_row", "left")
     lines = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("_removed", place))
     kept = marked.withColumn("_lines", F.when(F.col("_removed").isNotNull(), lines))
-    some = F.col("_lines").isNull() | F.exists("_lines", lambda line: F.size(_words(line)) >= least_words)
+    some = F.col("_lines").isNull() | F.exists("_lines", lambda line: line.rlike(r"\S"))
     return kept.where(some).withColumn("text", F.coalesce(F.array_join("_lines", "\n"), "text")).select(*documents.columns)
 
 

@@ -184,6 +184,13 @@ def test_lines_one_word_apart_go(spark, folder):
         1: line, 2: prose(6, 12), 4: far, 5: "few words", 6: "few words", 7: None, 8: ""}
 
 
+def test_short_lines_stay_beside_removed_ones(spark, folder):
+    notice = prose(4, 20)
+    rows = [(1, notice), (2, f"{notice}\nonly here"), (3, f"没有空格的文字\n{notice}"), (4, f"{notice}\n \n\t")]
+    kept = line_dedup.drop_repeated_lines(spark.createDataFrame([(*r, "") for r in rows], DOCUMENTS), f"{folder}/short-lines")
+    assert {r.doc_id: r.text for r in kept.collect()} == {1: notice, 2: "only here", 3: "没有空格的文字"}
+
+
 def test_model_beats_word_counts_on_new_texts(spark, folder):
     rows = [(i, f"{prose(i, 30)} all rights reserved by the owner {prose(i + 5000, 5)}", "") for i in range(400)] + [(400, None, "")]
     found = suffix_tree_model.score_texts(spark.createDataFrame(rows, DOCUMENTS), suffix_tree_model.F.col("doc_id") % 5 > 0,
