@@ -227,6 +227,19 @@ def remove_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join(text[a:b] for a, b in list(pairwise(cuts))[::2])
 
 
+def cut_contaminated(documents: DataFrame, items: DataFrame, *, text: str = "text") -> DataFrame:
+    """All documents, their texts without the passages of benchmark items."""
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        at = batch.schema.names.index(text)
+        spans = batch.column("_spans").to_pylist()
+        values = [remove_words(_buffer(value), found).decode() if found else value.as_py()
+                  for value, found in zip(batch.column(text), spans, strict=True)]
+        return batch.set_column(at, batch.schema.field(at), pa.array(values, batch.schema.field(at).type))
+
+    marked = find_spans(documents, items, text=text)
+    return map_batches(marked, cut, marked.schema).drop("_words", "_spans", "_items")
+
+
 def drop_contaminated(documents: DataFrame, items: DataFrame, *, text: str = "text",
                       coverage: int = COVERAGE) -> DataFrame:
     """The documents whose share of benchmark words stays below one in ``coverage``."""

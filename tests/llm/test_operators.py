@@ -82,6 +82,14 @@ def test_contamination_equals_brute_force(spark):
         assert row["_items"] == sorted(found) and row["_words"] == len(words)
 
 
+def test_benchmark_passages_are_cut_from_long_texts(spark):
+    item, before, after = prose(5, 20), prose(9, 500), prose(11, 500)
+    rows = [(1, f"{before} é {item}. {after}", ""), (2, before, ""), (3, None, ""), (4, item, "")]
+    items = spark.createDataFrame([("1", item)], "item_id string, text string")
+    found = contamination.cut_contaminated(spark.createDataFrame(rows, DOCUMENTS), items)
+    assert {r.doc_id: r.text for r in found.collect()} == {1: f"{before} é . {after}", 2: before, 3: None, 4: ""}
+
+
 def test_archives_keep_each_payload_once(spark, folder):
     pages = spark.createDataFrame([(2, "u", "<p>é</p>"), (1, None, "<p>é</p>"), (3, "v\n", None), (None, "w", "x")],
                                   "page_id long, url string, html string")
