@@ -147,3 +147,30 @@ def header_mismatches(files: DataFrame, expected: str = WRITER_HEADER) -> DataFr
               .otherwise(F.lit("unknown")))
     return (files.filter(~F.col("header").eqNullSafe(F.lit(expected)))
             .select("source_file", "file_modified", "header", layout.alias("layout")))
+
+
+def repeated_files(files: DataFrame, raw: DataFrame) -> DataFrame:
+    """Landing files that hold the same rows, equally often, as an earlier file of another name.
+
+    A fingerprint that doesn't depend on the order of rows finds files that may be
+    equal: their number of rows and the sums of two hashes of each row. Only the
+    rows of those files are then compared field by field with the earliest one.
+    """
+    text = "to_json(struct({}), map('ignoreNullFields', 'false'))".format(", ".join(LANDING_FIELDS))
+    prints = raw.groupBy("source_file").agg(
+        F.expr("count(1) AS n_rows"), F.expr(f"sum(CAST(xxhash64({text}) AS decimal(20, 0))) AS _a"),
+        F.expr(f"sum(CAST(xxhash64(reverse({text})) AS decimal(20, 0))) AS _b"))
+    alike = ["n_rows", "_a", "_b"]
+    found = files.select("source_file", "file_modified").join(prints, "source_file")
+    first = found.groupBy(*alike).agg(F.expr("min(struct(file_modified, source_file)).source_file AS first_file"))
+    pairs = found.join(first, alike).filter("source_file <> first_file").drop("_a", "_b")
+    wanted = pairs.selectExpr("explode(array(source_file, first_file)) AS source_file").distinct()
+    counted = raw.join(wanted, "source_file", "left_semi").groupBy("source_file", *LANDING_FIELDS).count()
+    later = counted.join(pairs.select("source_file", "first_file"), "source_file")
+    earliest = counted.selectExpr("source_file AS first_file", "count AS _n", *[f"{c} AS _{c}" for c in LANDING_FIELDS])
+    same = " AND ".join(["later.first_file = earliest.first_file", "count = _n",
+                         *[f"{c} <=> _{c}" for c in LANDING_FIELDS]])
+    equal = (later.alias("later").join(earliest.alias("earliest"), F.expr(same))
+             .groupBy("source_file").agg(F.expr("sum(count) AS _equal")))
+    return (pairs.join(equal, "source_file").filter("_equal = n_rows")
+            .select("source_file", "file_modified", "first_file", "n_rows"))

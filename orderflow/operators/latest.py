@@ -12,8 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 # Delivery ranking of the events table: newest load, then version and event
 # time, then file, then the payload in bronze column order.
@@ -24,22 +23,16 @@ EVENT_DEDUP_ORDER = (
 )
 
 
-def desc_all(columns: Sequence[str | Column]) -> list[Column]:
-    """Descending, NULLs last, for each column."""
-    return [(F.col(c) if isinstance(c, str) else c).desc_nulls_last() for c in columns]
+# Newest version, then event time, then load time, then the longer and larger id.
+NEWEST_EVENT_ORDER = ("updated_at", "event_ts", "ingestion_ts", "length(event_id)", "event_id")
 
 
-def event_dedup_order() -> list[Column]:
-    return desc_all(EVENT_DEDUP_ORDER)
+def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The row of each key that comes first by ``order``, all descending with NULLs last.
 
-
-def order_latest_order() -> list[Column]:
-    """Newest version, then event time, then load time, then the longer and larger id."""
-    return desc_all(["updated_at", "event_ts", "ingestion_ts",
-                     F.length("event_id"), "event_id"])
-
-
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first row of each key under ``order``; other columns unchanged."""
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn("_rank", rank).filter(F.col("_rank") == 1).drop("_rank")
+    The ranking is given as SQL text: building it column by column takes longer
+    than a small batch needs to run.
+    """
+    ranking = ", ".join(f"{expression} DESC NULLS LAST" for expression in order)
+    rank = f"row_number() OVER (PARTITION BY {key} ORDER BY {ranking}) AS _rank"
+    return df.selectExpr("*", rank).filter("_rank = 1").drop("_rank")

@@ -16,7 +16,7 @@ from orderflow.schemas import FACT_COLUMNS, STATE_COLUMNS
 
 def first_seen(events: DataFrame) -> DataFrame:
     """Earliest event time per order over all event types, as ``created_ts``."""
-    return events.groupBy("order_id").agg(F.min("event_ts").alias("created_ts"))
+    return events.groupBy("order_id").agg(F.expr("min(event_ts) AS created_ts"))
 
 
 def order_fact(state: DataFrame, events: DataFrame) -> DataFrame:
@@ -33,8 +33,7 @@ def order_fact(state: DataFrame, events: DataFrame) -> DataFrame:
 
 def dim_city(fact: DataFrame, country: str = "BR") -> DataFrame:
     """Each distinct non-null city as exact text, with its country."""
-    return (fact.filter(F.col("city").isNotNull())
-            .select("city", F.lit(country).alias("country")).distinct())
+    return fact.filter("city IS NOT NULL").select("city", F.lit(country).alias("country")).distinct()
 
 
 def dim_merchant(fact: DataFrame) -> DataFrame:
@@ -42,8 +41,7 @@ def dim_merchant(fact: DataFrame) -> DataFrame:
 
     A merchant seen in several cities has several rows: the pair is the key.
     """
-    return (fact.filter(F.col("merchant_id").isNotNull())
-            .select("merchant_id", "city").distinct())
+    return fact.filter("merchant_id IS NOT NULL").select("merchant_id", "city").distinct()
 
 
 def orders_per_minute(fact: DataFrame) -> DataFrame:
@@ -52,13 +50,11 @@ def orders_per_minute(fact: DataFrame) -> DataFrame:
     Cancelled orders and NULL totals count as orders; NULL totals are left out
     of the sum and the mean. Minutes without orders have no row.
     """
-    return (fact.filter(F.col("created_ts").isNotNull())
-            .groupBy(F.date_trunc("minute", "created_ts").alias("minute_ts"), "city")
-            .agg(F.count(F.lit(1)).alias("orders_created"),
-                 exact_sum(F.col("total")).alias("gross_total"),
-                 F.count("total").alias("_priced"))
-            .select("minute_ts", "city", "orders_created", "gross_total",
-                    (F.col("gross_total") / F.col("_priced")).alias("avg_ticket")))
+    return (fact.filter("created_ts IS NOT NULL")
+            .groupBy(F.expr("date_trunc('minute', created_ts) AS minute_ts"), "city")
+            .agg(F.expr("count(1) AS orders_created"), exact_sum("total").alias("gross_total"),
+                 F.expr("count(total) AS _priced"))
+            .selectExpr("minute_ts", "city", "orders_created", "gross_total", "gross_total / _priced AS avg_ticket"))
 
 
 def preview(rollup: DataFrame, n: int = 20) -> DataFrame:

@@ -17,11 +17,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Guard = Callable[[Callable[[str], Column], Callable[[str], Column]], Column]
-
 
 def _side(df: DataFrame, prefix: str, columns: Sequence[str]) -> DataFrame:
     # Column lists are passed as SQL text: one call per projection keeps plan
@@ -35,52 +33,45 @@ def _present(source: DataFrame, keys: Sequence[str], check_unique: bool) -> Data
     The check rides on the flag rather than on the key, so the source keeps
     the hash partitioning of an upstream window and the join shuffles it once.
     """
-    flag = F.lit(True)
-    if check_unique:
-        n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-        flag = F.when(n > 1, F.raise_error(F.concat(
-            F.lit("merge source has several rows for key "),
-            F.coalesce(F.col(keys[0]).cast("string"), F.lit("NULL"))))).otherwise(flag)
-    return source.withColumn("_present", flag)
+    if not check_unique:
+        return source.selectExpr("*", "true AS _present")
+    repeated = f"count(1) OVER (PARTITION BY {', '.join(keys)}) > 1"
+    message = f"concat('merge source has several rows for key ', coalesce(string({keys[0]}), 'NULL'))"
+    return source.selectExpr("*", f"CASE WHEN {repeated} THEN raise_error({message}) ELSE true END AS _present")
 
 
 def merge_plan(target: DataFrame, source: DataFrame, keys: Sequence[str],
-               columns: Sequence[str], guard: Guard, check_unique: bool = True) -> DataFrame:
+               columns: Sequence[str], guard: str, check_unique: bool = True,
+               how: str = "full_outer") -> DataFrame:
     """The joined sides with an ``_action`` per key.
 
+    Reports that only need the source's keys join ``right_outer``.
+
     ``_action`` is ``insert`` (source only), ``update`` (both, guard true),
     ``keep`` (both, guard false or NULL) or ``absent`` (target only). Columns
     of the two sides are prefixed ``t_`` and ``s_``.
     """
-    t = _side(target.withColumn("_present", F.lit(True)), "t_", columns)
+    t = _side(target.selectExpr("*", "true AS _present"), "t_", columns)
     s = _side(_present(source, keys, check_unique), "s_", columns)
-    cond = None
-    for k in keys:
-        eq = F.col(f"t_{k}") == F.col(f"s_{k}")
-        cond = eq if cond is None else cond & eq
-    joined = t.join(s, cond, "full_outer")
-
-    def tcol(c: str) -> Column:
-        return F.col(f"t_{c}")
-
-    def scol(c: str) -> Column:
-        return F.col(f"s_{c}")
-
+    joined = t.join(s, F.expr(" AND ".join(f"t_{k} = s_{k}" for k in keys)), how)
     # The source flag is tested first so that its duplicate check always runs.
-    action = (F.when(F.col("s__present").isNull(), F.lit("absent"))
-              .when(F.col("t__present").isNull(), F.lit("insert"))
-              .when(F.coalesce(guard(tcol, scol), F.lit(False)), F.lit("update"))
-              .otherwise(F.lit("keep")))
-    return joined.withColumn("_action", action)
+    return joined.selectExpr("*", f"""CASE WHEN s__present IS NULL THEN 'absent'
+        WHEN t__present IS NULL THEN 'insert'
+        WHEN coalesce({guard}, false) THEN 'update' ELSE 'keep' END AS _action""")
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
-           columns: Sequence[str], guard: Guard, check_unique: bool = True) -> DataFrame:
-    """One row per key: the source row where inserted or updated, else the target row."""
+           columns: Sequence[str], guard: str, check_unique: bool = True,
+           inserted: str | None = None) -> DataFrame:
+    """One row per key: the source row where inserted or updated, else the target row.
+
+    ``inserted`` names an extra column that marks the rows new to the target.
+    """
     plan = merge_plan(target, source, keys, columns, guard, check_unique)
     take = "_action IN ('insert', 'update')"
+    marks = [f"_action = 'insert' AS `{inserted}`"] if inserted else []
     return plan.selectExpr(*[f"CASE WHEN {take} THEN `s_{c}` ELSE `t_{c}` END AS `{c}`"
-                             for c in columns])
+                             for c in columns], *marks)
 
 
 def differs(a: Column, b: Column) -> Column:
@@ -95,22 +86,13 @@ def changed_columns(left: Callable[[str], Column], right: Callable[[str], Column
     return F.filter(names, lambda x: x.isNotNull())
 
 
-# Guards of the two silver merges.
-
-def newer_or_same_load(t: Callable[[str], Column], s: Callable[[str], Column]) -> Column:
-    """Events: the source wins when its load time is not older than the target's."""
-    return s("ingestion_ts") >= t("ingestion_ts")
-
-
-def newer_version(t: Callable[[str], Column], s: Callable[[str], Column]) -> Column:
-    """State: a newer version, or the same version loaded strictly later; NULL keeps."""
-    return (s("updated_at") > t("updated_at")) | (
-        (s("updated_at") == t("updated_at")) & (s("ingestion_ts") > t("ingestion_ts")))
-
+# Guards of the two silver merges, over a target row (t_) and a source row (s_).
 
-def newer_version_null_oldest(t: Callable[[str], Column],
-                              s: Callable[[str], Column]) -> Column:
-    """State guard with a NULL version counted as older than any other."""
-    su, tu = s("updated_at"), t("updated_at")
-    newer = (su > tu) | (su.isNotNull() & tu.isNull())
-    return newer | (su.eqNullSafe(tu) & (s("ingestion_ts") > t("ingestion_ts")))
+# Events: the source wins when its load time is not older than the target's.
+NEWER_OR_SAME_LOAD = "s_ingestion_ts >= t_ingestion_ts"
+# State: a newer version, or the same version loaded strictly later; NULL keeps the target.
+NEWER_VERSION = ("s_updated_at > t_updated_at "
+                 "OR (s_updated_at = t_updated_at AND s_ingestion_ts > t_ingestion_ts)")
+# The same with a NULL version counted as older than any other.
+NEWER_VERSION_NULL_OLDEST = ("coalesce(s_updated_at > t_updated_at, s_updated_at IS NOT NULL AND t_updated_at IS NULL) "
+                             "OR (s_updated_at <=> t_updated_at AND s_ingestion_ts > t_ingestion_ts)")

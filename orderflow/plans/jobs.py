@@ -12,6 +12,7 @@ rows the streaming ingest appends to bronze.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,12 @@ from pyspark.sql import functions as F
 from orderflow.functions.formatting import floor_to_seconds
 from orderflow.operators import bronze as B
 from orderflow.operators import marts as M
+from orderflow.operators import orders as O
 from orderflow.operators import quality as Q
-from orderflow.operators.upsert import changed_columns, merge_plan, newer_or_same_load
+from orderflow.operators.cities import city_names
+from orderflow.operators.upsert import NEWER_OR_SAME_LOAD, changed_columns, merge_plan
 from orderflow.plans import silver as S
-from orderflow.plans.refresh import merge_batch
+from orderflow.plans.refresh import COUNTS_TABLE, Steps, log_counts, merge_batch
 from orderflow.plans.gold import CITY_TABLE, FACT_TABLE, MERCHANT_TABLE, MINUTE_TABLE
 from orderflow.schemas import EVENT_COLUMNS, STATE_COLUMNS, WRITER_HEADER
 from orderflow.session import prepare, run_root
@@ -94,6 +97,11 @@ def cast_failures(spark: SparkSession, folder: str) -> DataFrame:
     return B.cast_failures(landing(spark, folder))
 
 
+def repeated_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing files whose rows all landed before in another file, so that they can be left out."""
+    return B.repeated_files(_table(spark, folder, "landing_files"), landing(spark, folder))
+
+
 # Silver -------------------------------------------------------------------
 
 def event_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,16 +181,14 @@ _COMPARED = [c for c in EVENT_COLUMNS if c not in ("event_id", "ingestion_ts", "
 
 def event_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Events whose re-delivery changes their content, with the changed columns."""
-    source = events_source(spark, folder)
-    plan = merge_plan(S.matching(event_history(spark, folder), source, "event_id"), source,
-                      ["event_id"], EVENT_COLUMNS, newer_or_same_load, check_unique=False)
+    plan = merge_plan(event_history(spark, folder), events_source(spark, folder), ["event_id"],
+                      EVENT_COLUMNS, NEWER_OR_SAME_LOAD, check_unique=False, how="inner")
 
     def side(prefix):
         return lambda c: F.col(f"{prefix}{c}")
 
     changed = changed_columns(side("t_"), side("s_"), _COMPARED)
-    return (plan.filter(F.col("_action").isin("update", "keep"))
-            .select(F.col("s_event_id").alias("event_id"), changed.alias("changed"),
+    return (plan.select(F.col("s_event_id").alias("event_id"), changed.alias("changed"),
                     (F.col("_action") == "update").alias("applied"))
             .filter(F.size("changed") > 0))
 
@@ -190,7 +196,7 @@ def event_corrections(spark: SparkSession, folder: str) -> DataFrame:
 def order_id_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Events the refresh moves to another order, and whether the old order keeps events."""
     plan = merge_plan(event_history(spark, folder), events_source(spark, folder),
-                      ["event_id"], EVENT_COLUMNS, newer_or_same_load, check_unique=False)
+                      ["event_id"], EVENT_COLUMNS, NEWER_OR_SAME_LOAD, check_unique=False)
     moved = (plan.filter((F.col("_action") == "update")
                          & ~F.col("t_order_id").eqNullSafe(F.col("s_order_id")))
              .select(F.col("s_event_id").alias("event_id"),
@@ -250,6 +256,16 @@ def order_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     return M.first_seen(event_history(spark, folder))
 
 
+def order_lifecycle_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order, the seconds from its placement to its delivery or cancellation."""
+    return O.lifecycle_durations(event_history(spark, folder))
+
+
+def order_state_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each order's state with the time span in which it held."""
+    return O.state_history(merged_events(spark, folder))
+
+
 def status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per current status, largest first."""
     return M.status_counts(order_state(spark, folder))
@@ -303,6 +319,39 @@ def merchant_multi_city(spark: SparkSession, folder: str) -> DataFrame:
     return M.merchant_multi_city(M.dim_merchant(fact_plan(spark, folder)))
 
 
+def merchant_minute_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and gross total per creation minute and merchant."""
+    return O.merchant_minutes(fact_plan(spark, folder))
+
+
+def gold_merchant_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Scorecard per merchant: orders, cancellations, revenue and delivery times, published."""
+    scores = O.merchant_performance(fact_plan(spark, folder), order_lifecycle_durations(spark, folder))
+    return _lake(spark, "merchants").publish(scores, "gold_merchant_performance")
+
+
+def gold_city_names(spark: SparkSession, folder: str) -> DataFrame:
+    """One display name for all spellings of a city, published."""
+    return _lake(spark, "cities").publish(city_names(fact_plan(spark, folder)), "gold_city_names")
+
+
+def gold_open_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders in progress per city after each minute in which one opens or closes, published."""
+    minutes = O.open_orders(fact_plan(spark, folder), order_lifecycle_durations(spark, folder))
+    return _lake(spark, "open").publish(minutes, "gold_open_orders")
+
+
+def refreshed_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The order fact after all landing rows are merged, as a plan."""
+    events = merged_events(spark, folder)
+    return M.order_fact(S.merge_state(order_state(spark, folder), S.latest_orders(events)), events)
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers come back to order again, by the day of their first order."""
+    return O.customer_retention(refreshed_fact(spark, folder))
+
+
 # Incremental refresh --------------------------------------------------------
 
 def _hourly_bronze(lake: Lake, rows: DataFrame) -> DataFrame:
@@ -314,25 +363,29 @@ def _hourly_bronze(lake: Lake, rows: DataFrame) -> DataFrame:
     return lake.spark.read.parquet(path)
 
 
-def incremental_merge(lake: Lake, bronze_rows: DataFrame, events: DataFrame,
-                      state: DataFrame, null_safe: bool = False) -> tuple[DataFrame, DataFrame]:
+def incremental_merge(lake: Lake, bronze_rows: DataFrame, events: DataFrame, state: DataFrame,
+                      null_safe: bool = False, after_batch: Callable[[datetime], None] | None = None,
+                      hours: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply landing hours in time order, publishing events and state after each.
 
     Per hour only that hour's bronze rows are read. The state upsert sees only
     the touched orders, those of the hour's event ids before and after the
     merge, each ranked over all its events in the current events table. An
-    order never touched keeps its state row as it is.
+    order never touched keeps its state row as it is. ``after_batch`` is called
+    with the start of each hour once its tables are published. ``hours`` adds
+    hours, as ``yyyyMMddHH``, whose files may have brought no valid row.
     """
     stored = _hourly_bronze(lake, bronze_rows)
-    hours = sorted(r[0] for r in stored.select("batch_hour").distinct().collect())
+    hours = sorted({str(r[0]) for r in stored.select("batch_hour").distinct().collect()} | set(hours or ()))
     for hour in hours:
-        stale = [lake.current.get(t) for t in (S.EVENTS_TABLE, S.STATE_TABLE)]
-        events, state = merge_batch(lake, stored.filter(F.col("batch_hour") == hour),
-                                    events, state, null_safe)
-        for version in stale:
-            if version is not None:
-                lake.retire(version)
-    return events, state
+        steps = Steps(lake, f"hour-{hour}")
+        events_now, state_now = merge_batch(lake, stored.filter(F.col("batch_hour") == hour), events, state, steps,
+                                            null_safe, rank_all=False)
+        if after_batch:
+            start = datetime.strptime(hour, "%Y%m%d%H").replace(tzinfo=timezone.utc)
+            steps.once("after", lambda: after_batch(start))
+        steps.finish()
+    return (events_now, state_now) if hours else (events, state)
 
 
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -343,6 +396,17 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return state.select(*STATE_COLUMNS)
 
 
+def refresh_batch_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored log of an hourly refresh: orders per status, all orders and all events after each hour."""
+    lake = _lake(spark, "counts")
+    rows = bronze(spark, folder)
+    landed = F.date_format(floor_to_seconds(F.col("file_modified"), 3600), "yyyyMMddHH")
+    hours = [r[0] for r in _table(spark, folder, "landing_files").select(landed).distinct().collect()]
+    incremental_merge(lake, rows, event_history(spark, folder), order_state(spark, folder),
+                      after_batch=lambda start: log_counts(lake, start), hours=hours)
+    return lake.table(COUNTS_TABLE)
+
+
 def incremental_vs_rebuild_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Orders where the hourly merged state differs from a one-pass rebuild."""
     inc = incremental_refresh(spark, folder)

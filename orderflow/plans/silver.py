@@ -10,13 +10,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from orderflow.operators.latest import event_dedup_order, latest_per_key, order_latest_order
-from orderflow.operators.upsert import (merge_plan, newer_or_same_load, newer_version,
-                                        newer_version_null_oldest, upsert)
-from orderflow.schemas import EVENT_COLUMNS, EVENT_SCHEMA, ORDER_PAYLOAD, STATE_COLUMNS, STATE_SCHEMA
-from orderflow.sources.tables import Lake
+from orderflow.operators.latest import EVENT_DEDUP_ORDER, NEWEST_EVENT_ORDER, latest_per_key
+from orderflow.operators.upsert import (NEWER_OR_SAME_LOAD, NEWER_VERSION, NEWER_VERSION_NULL_OLDEST,
+                                        merge_plan, upsert)
+from orderflow.schemas import EVENT_COLUMNS, ORDER_PAYLOAD, STATE_COLUMNS
+from orderflow.sources.tables import Lake, key_range
 
 log = logging.getLogger("orderflow")
 
@@ -29,106 +28,89 @@ STATE_KEY = "order_id"
 
 def dedup_events(bronze: DataFrame) -> DataFrame:
     """One bronze row per event_id: the last delivery, every tie broken."""
-    return latest_per_key(bronze, ["event_id"], event_dedup_order()).select(*EVENT_COLUMNS)
+    return latest_per_key(bronze, "event_id", EVENT_DEDUP_ORDER).select(*EVENT_COLUMNS)
 
 
-def merge_events(target: DataFrame, source: DataFrame) -> DataFrame:
+def merge_events(target: DataFrame, source: DataFrame, inserted: str | None = None) -> DataFrame:
     """Upsert deduplicated deliveries into the events table; a not-older load wins."""
     return upsert(target.select(*EVENT_COLUMNS), source.select(*EVENT_COLUMNS),
-                  ["event_id"], EVENT_COLUMNS, newer_or_same_load)
+                  ["event_id"], EVENT_COLUMNS, NEWER_OR_SAME_LOAD, inserted=inserted)
 
 
 def latest_orders(events: DataFrame) -> DataFrame:
     """Each non-null order's newest event, shaped as a state row."""
-    top = latest_per_key(events.filter(F.col("order_id").isNotNull()), ["order_id"],
-                         order_latest_order())
-    return top.select("order_id", *ORDER_PAYLOAD,
-                      F.col("event_type").alias("last_event_type"),
-                      F.col("event_ts").alias("last_event_ts"),
-                      "updated_at", "ingestion_ts")
+    top = latest_per_key(events.filter("order_id IS NOT NULL"), "order_id", NEWEST_EVENT_ORDER)
+    return top.selectExpr("order_id", *ORDER_PAYLOAD, "event_type AS last_event_type",
+                          "event_ts AS last_event_ts", "updated_at", "ingestion_ts")
 
 
 def state_guard(null_safe: bool):
-    return newer_version_null_oldest if null_safe else newer_version
+    return NEWER_VERSION_NULL_OLDEST if null_safe else NEWER_VERSION
 
 
-def merge_state(target: DataFrame, source: DataFrame, null_safe: bool = False) -> DataFrame:
+def merge_state(target: DataFrame, source: DataFrame, null_safe: bool = False,
+                inserted: str | None = None) -> DataFrame:
     """Upsert newest events into the state table under the version guard.
 
     By default a NULL version never compares, so a state row holding NULL
     ``updated_at`` is frozen; ``null_safe`` counts NULL as the oldest version.
     """
     return upsert(target.select(*STATE_COLUMNS), source.select(*STATE_COLUMNS),
-                  ["order_id"], STATE_COLUMNS, state_guard(null_safe))
-
-
-def matching(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """The target's rows whose key the source holds.
-
-    Reports on a merge only need these. A small source is broadcast, so the
-    whole target isn't shuffled.
-    """
-    return target.join(source.select(key).distinct(), key, "left_semi")
+                  ["order_id"], STATE_COLUMNS, state_guard(null_safe), inserted=inserted)
 
 
 def events_merge_actions(target: DataFrame, source: DataFrame) -> DataFrame:
     """Per source event: inserted, updated or kept, and whether an update changed it."""
-    target = matching(target, source, "event_id")
-    plan = merge_plan(target.select(*EVENT_COLUMNS), source.select(*EVENT_COLUMNS),
-                      ["event_id"], EVENT_COLUMNS, newer_or_same_load)
-    others = [c for c in EVENT_COLUMNS if c != "event_id"]
-    changed = F.lit(False)
-    for c in others:
-        changed = changed | ~F.col(f"t_{c}").eqNullSafe(F.col(f"s_{c}"))
-    return (plan.filter(F.col("_action") != "absent")
-            .select(F.col("s_event_id").alias("event_id"),
-                    F.col("_action").alias("action"),
-                    ((F.col("_action") == "update") & changed).alias("changed")))
+    plan = merge_plan(target, source, ["event_id"], EVENT_COLUMNS, NEWER_OR_SAME_LOAD, how="right_outer")
+    same = " AND ".join(f"t_{c} <=> s_{c}" for c in EVENT_COLUMNS if c != "event_id")
+    return plan.selectExpr("s_event_id AS event_id", "_action AS action",
+                           f"_action = 'update' AND NOT ({same}) AS changed")
 
 
 def state_merge_actions(target: DataFrame, source: DataFrame,
                         null_safe: bool = False) -> DataFrame:
     """Per source order: inserted, updated or kept by the state upsert."""
-    target = matching(target, source, "order_id")
-    plan = merge_plan(target.select(*STATE_COLUMNS), source.select(*STATE_COLUMNS),
-                      ["order_id"], STATE_COLUMNS, state_guard(null_safe))
-    return (plan.filter(F.col("_action") != "absent")
-            .select(F.col("s_order_id").alias("order_id"), F.col("_action").alias("action")))
+    plan = merge_plan(target, source, ["order_id"], STATE_COLUMNS, state_guard(null_safe), how="right_outer")
+    return plan.selectExpr("s_order_id AS order_id", "_action AS action")
+
+
+def touched_orders(before: DataFrame, after: DataFrame, event_ids: DataFrame) -> DataFrame:
+    """Orders that some event ids belong to in the events table before or after a merge."""
+    return (before.select("event_id", "order_id").unionByName(after.select("event_id", "order_id"))
+            .join(event_ids, "event_id", "left_semi")
+            .filter("order_id IS NOT NULL").select("order_id").distinct())
 
 
-def touched_orders(events: DataFrame, source: DataFrame) -> DataFrame:
-    """Orders the source's event ids carry before and after merging ``source``.
+def publish_events(lake: Lake, initial: DataFrame | None, source: DataFrame,
+                   event_ids: DataFrame | None = None) -> DataFrame:
+    """Merge ``source`` into the lake's events table and publish it.
 
-    One join of the events table with the source gives both: the target's
-    order_id, and the order_id of whichever side the guard keeps.
+    The first merge starts from ``initial`` and writes the whole table. Later
+    ones read and write only the parts that hold ``event_ids``, a cheaper way to
+    the ids of ``source`` where there is one.
     """
-    events = matching(events, source, "event_id")
-    plan = merge_plan(events.select(*EVENT_COLUMNS), source.select(*EVENT_COLUMNS),
-                      ["event_id"], EVENT_COLUMNS, newer_or_same_load)
-    after = F.when(F.col("_action").isin("insert", "update"), F.col("s_order_id")) \
-        .otherwise(F.col("t_order_id"))
-    return (plan.filter(F.col("_action") != "absent")
-            .select(F.explode(F.array(F.col("t_order_id"), after)).alias("order_id"))
-            .filter(F.col("order_id").isNotNull()).distinct())
-
-
-def publish_events(lake: Lake, target: DataFrame, source: DataFrame) -> DataFrame:
-    """Merge ``source`` into ``target`` and publish it as the lake's events table."""
-    lake.create(EVENTS_TABLE, EVENT_SCHEMA, bucket_by=EVENTS_KEY, size_hint=target)
-    stored = lake.publish(merge_events(target, source), EVENTS_TABLE, bucket_by=EVENTS_KEY)
-    if log.isEnabledFor(logging.INFO):
-        log.info("events: %d rows", stored.count())
+    split_by = key_range(EVENTS_KEY, lake.part_bits)
+    if EVENTS_TABLE not in lake.current:
+        stored = lake.replace_parts(EVENTS_TABLE, merge_events(initial, source), split_by)
+    else:
+        parts = lake.parts_of(EVENTS_TABLE, source.select(EVENTS_KEY) if event_ids is None else event_ids)
+        target = lake.read(lake.current[EVENTS_TABLE], parts)
+        stored = lake.replace_parts(EVENTS_TABLE, merge_events(target, source, "_inserted"), split_by, parts,
+                                    "_inserted")
+    log.info("events: %d rows", lake.current[EVENTS_TABLE]["rows"])
     return stored
 
 
-def publish_state(lake: Lake, target: DataFrame, source: DataFrame,
-                  null_safe: bool = False) -> DataFrame:
-    """Merge ``source`` into ``target`` and publish it as the lake's state table."""
-    lake.create(STATE_TABLE, STATE_SCHEMA, bucket_by=STATE_KEY, size_hint=target)
-    stored = lake.publish(merge_state(target, source, null_safe), STATE_TABLE,
-                          bucket_by=STATE_KEY)
-    if log.isEnabledFor(logging.INFO):
-        log.info("orders: %d rows", stored.count())
-        for row in stored.groupBy("order_status").count().orderBy(F.desc("count")).collect():
-            log.info("  %s: %d", row["order_status"], row["count"])
+def publish_state(lake: Lake, initial: DataFrame | None, source: DataFrame, null_safe: bool = False,
+                  order_ids: DataFrame | None = None) -> DataFrame:
+    """Merge ``source`` into the lake's order state and publish it, like :func:`publish_events`."""
+    split_by = key_range(STATE_KEY, lake.part_bits)
+    if STATE_TABLE not in lake.current:
+        stored = lake.replace_parts(STATE_TABLE, merge_state(initial, source, null_safe), split_by)
+    else:
+        parts = lake.parts_of(STATE_TABLE, source.select(STATE_KEY) if order_ids is None else order_ids)
+        target = lake.read(lake.current[STATE_TABLE], parts)
+        stored = lake.replace_parts(STATE_TABLE, merge_state(target, source, null_safe, "_inserted"), split_by, parts,
+                                    "_inserted")
+    log.info("orders: %d rows", lake.current[STATE_TABLE]["rows"])
     return stored

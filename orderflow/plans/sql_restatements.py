@@ -134,7 +134,7 @@ _GUARD_NULL_OLDEST = ("s_updated_at > t_updated_at "
                       "AND s_ingestion_ts > t_ingestion_ts)")
 
 
-def _exact_sum(x: str) -> str:
+def exact_sum_sql(x: str) -> str:
     return (f"CASE WHEN max(CASE WHEN {x} IS NOT NULL AND (isnan({x}) OR isinf({x})) "
             f"THEN 1 END) IS NOT NULL THEN sum({x}) "
             f"ELSE CAST(sum(TRY_CAST({x} AS DECIMAL(38,9))) AS DOUBLE) END")
@@ -151,8 +151,8 @@ def _fact(state: str, events: str) -> str:
 
 _MINUTE = f"""minute AS (
   SELECT date_trunc('minute', created_ts) AS minute_ts, city,
-         count(*) AS orders_created, {_exact_sum('total')} AS gross_total,
-         {_exact_sum('total')} / count(total) AS avg_ticket
+         count(*) AS orders_created, {exact_sum_sql('total')} AS gross_total,
+         {exact_sum_sql('total')} / count(total) AS avg_ticket
   FROM fact WHERE created_ts IS NOT NULL
   GROUP BY 1, 2
 )"""

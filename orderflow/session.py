@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import tempfile
 import uuid
@@ -16,6 +17,11 @@ def prepare(spark: SparkSession) -> SparkSession:
     truncation. Adaptive execution coalesces small shuffles and splits skewed
     join partitions at run time (a hot merchant or order must not stall one task).
     """
+    log = logging.getLogger("orderflow")
+    if not log.hasHandlers():
+        # Counts after each merge are part of a job's output, so they show unless logging is set up otherwise.
+        log.addHandler(logging.StreamHandler())
+        log.setLevel(logging.INFO)
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

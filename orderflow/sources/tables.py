@@ -1,13 +1,21 @@
-"""Versioned Parquet tables: create, read and publish.
+"""Versioned Parquet tables: create, read, publish, and replace in parts.
 
 Parquet has no MERGE and no atomic replace, and overwriting a path that the
 same query reads deletes its input before failing. So every write goes to a new
-version folder and readers are pointed at it only after the write succeeded:
-the catalog table's location moves to the new folder. A failed write leaves the
-previous version in place.
+version folder and readers are pointed at it only after the write succeeded. A
+failed write leaves the previous version in place.
 
-Which version of each table is the published one is also recorded under the
-lake's root, so a later session goes on from it even if its catalog is empty.
+Two kinds of tables are published:
+
+* **whole tables**, such as the marts, which every refresh rebuilds. The catalog
+  table's location moves to each new version;
+* **tables in parts**, such as the events table. Each part holds a range of keys
+  in a folder of its own, and a merge writes only the parts its keys fall into.
+  The record of the table names the current folder of each part, so all parts
+  change at once.
+
+What is published is recorded under the lake's root, so a later session goes on
+from it even if its catalog is empty. Notes on unfinished work are kept there too.
 """
 
 from __future__ import annotations
@@ -17,15 +25,22 @@ import json
 import logging
 import time
 import uuid
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 log = logging.getLogger("orderflow")
 
 _sequence = itertools.count(1)
 
+#: Folders under a lake's root with the record of each table and with each note.
+RECORDS, NOTES = "_published", "_notes"
+#: Parts that ids without a number at their end are spread over.
+UNNUMBERED_PARTS = 64
+
 
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -37,8 +52,15 @@ def as_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-#: Folder under a lake's root with a small record of each table's published version.
-RECORDS = "_published"
+def key_range(key: str, bits: int) -> Column:
+    """Number of the part that a row belongs to by its ``key`` column.
+
+    Ids end in a number that grows with time, and 2**``bits`` neighbouring
+    numbers share a part, so the ids of one batch fall into few parts and no part
+    grows without bound. Other ids are spread over a few parts below zero.
+    """
+    number = f"try_cast(regexp_extract({key}, '([0-9]{{1,18}})$', 1) AS bigint)"
+    return F.expr(f"coalesce(shiftright({number}, {bits}), -1 - pmod(xxhash64({key}), {UNNUMBERED_PARTS}))")
 
 
 class Lake:
@@ -48,74 +70,68 @@ class Lake:
     on first use; its tables are external Parquet tables under ``root``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None,
-                 buckets: int | None = None, bucket_bytes: int = 256 << 20):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None, part_bits: int = 22):
         self.spark = spark
-        # Keyed tables keep one bucket count for all their versions, so every
-        # version joins on its key without shuffling the stored side. Unless
-        # given, a table whose first data fits in ``bucket_bytes`` gets one
-        # bucket and any larger one the shuffle width.
-        self.buckets = buckets
-        self.bucket_bytes = bucket_bytes
-        self._bucket_counts: dict[str, int] = {}
+        self.part_bits = part_bits
         self.root = root.rstrip("/")
         self.database = database or f"orderflow_{uuid.uuid4().hex[:10]}"
-        self._made: list[str] = []
-        self.current: dict[str, str] = {}
-        self._records: dict[str, str] = {}
+        self._made: set[str] = set()
+        self._files: dict[str, str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
                   f"LOCATION '{self.root}/_catalog'")
-        self._continue_published()
+        self.notes: dict[str, dict] = self._stored_records(NOTES)
+        #: The record of each published table: its columns and where its rows lie.
+        self.current: dict[str, dict] = {}
+        for table, record in self._stored_records(RECORDS).items():
+            self._declare(table, record)
+            self.current[table] = record
+
+    # Small records in the shared storage ------------------------------------------
 
     def _storage(self, address: str):
         """The Hadoop file system of an address, and the address as its path."""
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(address)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
-    def _continue_published(self) -> None:
-        """Go on from the tables that an earlier lake published under this root."""
-        storage, folder = self._storage(f"{self.root}/{RECORDS}")
+    def _stored_records(self, kind: str) -> dict[str, dict]:
+        """The newest complete record of each name that any lake stored under this root."""
+        storage, folder = self._storage(f"{self.root}/{kind}")
+        found: dict[str, dict] = {}
         if not storage.exists(folder):
-            return
+            return found
         read = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString
         for entry in storage.listStatus(folder):
             records = {file.getPath().getName(): file.getPath() for file in storage.listStatus(entry.getPath())}
             complete = [name for name in records if not name.startswith(".")]
-            if not complete:
-                continue
-            file = storage.open(records[max(complete)])
-            try:
-                record = json.loads(read(file, "UTF-8"))
-            finally:
-                file.close()
-            table = entry.getPath().getName()
-            if record["buckets"]:
-                self._bucket_counts[table] = record["buckets"]
-            self._declare(table, record["location"], record["columns"], record["bucket_by"])
-            self.current[table] = record["location"]
-
-    def _record(self, table: str, target: str, columns: str, bucket_by: str | None) -> None:
-        """Note ``target`` as the published version; the newest complete record counts."""
-        folder, name = f"{self.root}/{RECORDS}/{table}", f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        storage, unfinished = self._storage(f"{folder}/.{name}")
+            if complete:
+                file = storage.open(records[max(complete)])
+                try:
+                    found[entry.getPath().getName()] = json.loads(read(file, "UTF-8"))
+                finally:
+                    file.close()
+        return found
+
+    def _store_record(self, kind: str, name: str, record: dict) -> None:
+        """Write a record beside the earlier ones and rename it, so that it counts at once or not at all."""
+        folder, file_name = f"{self.root}/{kind}/{name}", f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        storage, unfinished = self._storage(f"{folder}/.{file_name}")
         file = storage.create(unfinished)
-        file.write(json.dumps({"location": target, "columns": columns, "bucket_by": bucket_by,
-                               "buckets": self.bucket_count(table) if bucket_by else None}).encode())
+        file.write(json.dumps(record).encode())
         file.close()
-        if not storage.rename(unfinished, self._storage(f"{folder}/{name}")[1]):
-            raise OSError(f"could not record the published version of {table} in {folder}")
-        if table in self._records:
-            storage.delete(self._storage(self._records[table])[1], False)
-        self._records[table] = f"{folder}/{name}"
-
-    def _declare(self, table: str, target: str, columns: str, bucket_by: str | None) -> None:
-        """Point the catalog's table to ``target``, creating it where it is missing."""
-        if table in self.current or self.exists(table):
-            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{target}'")
-            self.spark.sql(f"REFRESH TABLE {self.name(table)}")
-        else:
-            self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}) "
-                           f"USING parquet{self._clustered(table, bucket_by)} LOCATION '{target}'")
+        if not storage.rename(unfinished, self._storage(f"{folder}/{file_name}")[1]):
+            raise OSError(f"could not record {name} in {folder}")
+        earlier = self._files.get(folder)
+        if earlier:
+            storage.delete(self._storage(earlier)[1], False)
+        self._files[folder] = f"{folder}/{file_name}"
+
+    def note(self, name: str, content: dict) -> dict:
+        """Remember something about unfinished work for later sessions; returns it."""
+        self._store_record(NOTES, name, content)
+        self.notes[name] = content
+        return content
+
+    # Names and reading ----------------------------------------------------------------
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -126,87 +142,69 @@ class Lake:
 
     def new_version(self, table: str) -> str:
         """A folder no reader knows yet, for the next version of ``table``."""
-        return f"{self.root}/{table}/v{next(_sequence):05d}-{uuid.uuid4().hex[:8]}"
+        target = f"{self.root}/{table}/v{next(_sequence):05d}-{uuid.uuid4().hex[:8]}"
+        self._made.add(target)
+        return target
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
-    def bucket_count(self, table: str, size_hint: DataFrame | None = None) -> int:
-        """The bucket count of ``table``, fixed on first use."""
-        if table not in self._bucket_counts:
-            n = self.buckets
-            if n is None:
-                size = 0
-                if size_hint is not None:
-                    stats = size_hint._jdf.queryExecution().optimizedPlan().stats()
-                    size = int(str(stats.sizeInBytes()))
-                # One file for a table that fits one bucket; otherwise the
-                # shuffle width, since a join reuses stored buckets only when
-                # there are at least as many as shuffle partitions.
-                width = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-                n = 1 if size <= self.bucket_bytes else width
-            self._bucket_counts[table] = n
-        return self._bucket_counts[table]
-
-    def _clustered(self, table: str, bucket_by: str | None) -> str:
-        if not bucket_by:
-            return ""
-        return f" CLUSTERED BY (`{bucket_by}`) INTO {self.bucket_count(table)} BUCKETS"
-
-    def create(self, table: str, schema: T.StructType, location: str | None = None,
-               if_not_exists: bool = True, bucket_by: str | None = None,
-               size_hint: DataFrame | None = None) -> None:
-        """Declare an empty typed table; a rerun is a no-op unless ``if_not_exists`` is off.
-
-        ``bucket_by`` stores the table hashed into the lake's bucket count on
-        that key, so joins and windows on the key reuse the stored layout;
-        ``size_hint`` is data of about the table's size, used to size buckets.
-        """
-        if if_not_exists and table in self.current:
-            return
-        if bucket_by:
-            self.bucket_count(table, size_hint)
-        location = location or self.new_version(table)
-        guard = "IF NOT EXISTS " if if_not_exists else ""
-        self.spark.sql(f"CREATE TABLE {guard}{self.name(table)} ({_ddl(schema)}) "
-                       f"USING parquet{self._clustered(table, bucket_by)} LOCATION '{location}'")
+    def create(self, table: str, schema: T.StructType, location: str | None = None) -> None:
+        """Declare an empty typed table; a rerun is a no-op."""
+        if table not in self.current:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl(schema)}) "
+                           f"USING parquet LOCATION '{location or self.new_version(table)}'")
+
+    def _declare(self, table: str, record: dict) -> None:
+        """Point readers to a record: the catalog's table, or a view over the current parts."""
+        if "parts" in record:
+            as_view(self.read(record), table)
+        elif table in self.current or self.exists(table):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{record['location']}'")
+            self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+        else:
+            self.spark.sql(f"CREATE TABLE {self.name(table)} ({record['columns']}) "
+                           f"USING parquet LOCATION '{record['location']}'")
+
+    def read(self, record: dict, parts: Iterable[str] | None = None) -> DataFrame:
+        """The rows of a table as recorded, or only those of some of its parts."""
+        folders = [record["location"]] if "location" in record else [
+            folder for part, folder in record["parts"].items() if parts is None or part in parts]
+        if not folders:
+            return self.spark.createDataFrame([], record["columns"])
+        return self.spark.read.schema(record["columns"]).parquet(*folders)
 
     def table(self, table: str) -> DataFrame:
-        return self.spark.table(self.name(table))
+        record = self.current.get(table, {})
+        return self.read(record) if "parts" in record else self.spark.table(self.name(table))
+
+    # Whole tables -------------------------------------------------------------------
 
-    def write_version(self, df: DataFrame, table: str, bucket_by: str | None = None) -> str:
+    def _publish_record(self, table: str, record: dict) -> None:
+        self._declare(table, record)
+        self._store_record(RECORDS, table, record)
+        self.current[table] = record
+        log.info("published %s", table)
+
+    def write_version(self, df: DataFrame, table: str) -> str:
         """Write ``df`` to a new version folder of ``table``; readers do not see it yet."""
         target = self.new_version(table)
-        if bucket_by:
-            staging = f"{table}__{target.rsplit('/', 1)[-1].replace('-', '_')}"
-            (df.write.mode("errorifexists").format("parquet")
-             .bucketBy(self.bucket_count(table, df), bucket_by).option("path", target)
-             .saveAsTable(self.name(staging)))
-            # The staging entry only described the files; dropping it keeps them.
-            self.spark.sql(f"DROP TABLE {self.name(staging)}")
-        else:
-            df.write.mode("errorifexists").parquet(target)
+        df.write.mode("errorifexists").parquet(target)
         return target
 
-    def point(self, table: str, target: str, schema: T.StructType,
-              bucket_by: str | None = None) -> DataFrame:
+    def point(self, table: str, target: str, schema: T.StructType) -> DataFrame:
         """Point readers of ``table`` to the written version ``target`` and read it."""
-        self._declare(table, target, _ddl(schema), bucket_by)
-        self._record(table, target, _ddl(schema), bucket_by)
-        self._made.append(target)
-        self.current[table] = target
-        log.info("published %s at %s", table, target)
-        return self.table(table) if bucket_by else self.spark.read.schema(schema).parquet(target)
-
-    def publish(self, df: DataFrame, table: str, bucket_by: str | None = None) -> DataFrame:
+        self._publish_record(table, {"location": target, "columns": _ddl(schema)})
+        return self.read(self.current[table])
+
+    def publish(self, df: DataFrame, table: str) -> DataFrame:
         """Write ``df`` as a new version of ``table`` and point readers to it.
 
         The version folder is new, so the write never touches a path that the
         plan reads. Returns the written table, so later steps read the stored
-        result instead of recomputing the plan that produced it. A table
-        declared with ``bucket_by`` must always be published with it.
+        result instead of recomputing the plan that produced it.
         """
-        return self.point(table, self.write_version(df, table, bucket_by), df.schema, bucket_by)
+        return self.point(table, self.write_version(df, table), df.schema)
 
     def publish_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Publish independent tables, writing them as concurrent Spark jobs.
@@ -220,10 +218,71 @@ class Lake:
             targets = {t: f.result() for t, f in futures.items()}
         return {t: self.point(t, targets[t], tables[t].schema) for t in tables}
 
-    def retire(self, version: str) -> None:
-        """Delete a superseded version folder that this lake wrote in this run."""
-        if version not in self._made:
-            raise ValueError(f"{version} was not written by this run")
-        storage, path = self._storage(version)
-        storage.delete(path, True)
-        self._made.remove(version)
+    # Tables in parts ------------------------------------------------------------------
+
+    def parts_of(self, table: str, keys: DataFrame) -> set[str]:
+        """The parts of a table that some keys fall into, published yet or not."""
+        if set(self.current[table]["parts"]) == {"0"}:
+            # Looking for neighbours of the only part would cost more than it saves.
+            return {"0"}
+        part = key_range(keys.columns[0], self.part_bits)
+        return {str(row[0]) for row in keys.select(part).distinct().collect()}
+
+    def replace_parts(self, table: str, df: DataFrame, split_by: Column, replaced: Iterable[str] | None = None,
+                      inserted: str | None = None, removed: int = 0) -> DataFrame:
+        """Write ``df`` as new parts of ``table``, in place of the parts ``replaced``.
+
+        ``replaced`` defaults to all parts. Parts that are neither replaced nor
+        written keep their files. The table's row count is kept without reading
+        it again: where only some parts are replaced, ``inserted`` names a
+        boolean column, not stored, that marks rows the table didn't have, and
+        ``removed`` is the number of rows that ``df`` leaves out.
+        """
+        earlier = self.current.get(table, {"parts": {}, "rows": 0})
+        target, counts = self.new_version(table), Observation()
+        columns = [c for c in df.columns if c != inserted]
+        # Rows are counted in the stage that writes them, which counts each task once.
+        (df.withColumn("key_range", split_by).hint("rebalance", "key_range")
+         .observe(counts, F.expr(f"count_if({inserted or 'true'}) AS rows"))
+         .select(*columns, "key_range").write.partitionBy("key_range").parquet(target))
+        storage, folder = self._storage(target)
+        names = [entry.getPath().getName() for entry in storage.listStatus(folder) if entry.isDirectory()]
+        written = {name.split("=", 1)[1]: f"{target}/{name}" for name in names}
+        self._made = self._made - {target} | set(written.values())
+        kept = {} if replaced is None else {p: f for p, f in earlier["parts"].items() if p not in set(replaced)}
+        self._publish_record(table, {
+            "columns": _ddl(df.select(*columns).schema), "parts": {**kept, **written},
+            "rows": counts.get.get("rows", 0) + (0 if replaced is None else earlier["rows"] - removed)})
+        return self.table(table)
+
+    # Old versions ---------------------------------------------------------------------
+
+    def retire(self) -> None:
+        """Delete the versions that this lake wrote and nothing refers to any more.
+
+        Those of earlier runs stay; :meth:`leftovers` lists them.
+        """
+        for folder in self._made - self._in_use():
+            storage, path = self._storage(folder)
+            storage.delete(path, True)
+            self._made.remove(folder)
+
+    def _in_use(self) -> set[str]:
+        """Folders that the published tables and the notes on unfinished work name."""
+        records = list(self.current.values()) + [
+            value for note in self.notes.values() for value in note.values() if isinstance(value, dict)]
+        return {folder for record in records
+                for folder in [record.get("location"), *record.get("parts", {}).values()] if folder}
+
+    def leftovers(self, table: str) -> list[str]:
+        """Folders with rows of a table that no reader is pointed to, also those of earlier runs."""
+        storage, root = self._storage(self.path(table))
+        if not storage.exists(root):
+            return []
+        found = []
+        for version in storage.listStatus(root):
+            folder = f"{self.path(table)}/{version.getPath().getName()}"
+            parts = [entry.getPath().getName() for entry in storage.listStatus(version.getPath())]
+            split = [f"{folder}/{name}" for name in parts if "=" in name]
+            found += split or ([folder] if any(name.endswith(".parquet") for name in parts) else [])
+        return sorted(set(found) - self._in_use())

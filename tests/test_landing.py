@@ -86,7 +86,7 @@ def test_large_amounts_stay_in_the_sum(spark):
     from orderflow.functions.money import exact_sum
 
     rows = spark.createDataFrame([(1e30,), (5.0,), (None,)], "v double")
-    assert rows.agg(exact_sum(F.col("v"))).first()[0] == 1e30 + 5.0
+    assert rows.agg(exact_sum("v")).first()[0] == 1e30 + 5.0
 
 
 def test_new_lake_continues_published_tables(spark, tmp_path):

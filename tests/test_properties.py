@@ -52,16 +52,21 @@ def test_rollup_counts_every_created_order(spark, tables):
         fact.filter(F.col("created_ts").isNotNull()).count()
 
 
-def test_stored_side_of_a_merge_is_not_shuffled(spark, tables):
+def test_a_merge_leaves_untouched_parts_alone(spark, tables):
     raw, history, _ = _tables(spark, tables, "sf0.001")
-    # As many buckets as shuffle partitions, as a table past one bucket gets.
-    lake = Lake(spark, _lake(spark, "test-plan").root + "-wide",
-                buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
-    events = S.publish_events(lake, history, S.dedup_events(bronze_rows(raw)))
-    plan = S.merge_events(events, S.dedup_events(bronze_rows(raw))) \
-        ._jdf.queryExecution().executedPlan().toString()
-    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert exchanges and all("t_event_id" not in line for line in exchanges)
+    lake = Lake(spark, _lake(spark, "test-parts").root, part_bits=8)
+    S.publish_events(lake, history, S.dedup_events(bronze_rows(raw)))
+    before = lake.current[S.EVENTS_TABLE]
+    event = lake.table(S.EVENTS_TABLE).orderBy("event_id").limit(1).withColumn("city", F.lit("Natal"))
+    unnumbered = event.withColumn("event_id", F.lit("no number"))
+    S.publish_events(lake, None, event.unionByName(unnumbered))
+    after = lake.current[S.EVENTS_TABLE]
+    changed = {part for part in after["parts"] if after["parts"][part] != before["parts"].get(part)}
+    assert len(before["parts"]) > 5 and len(changed) == 2
+    assert after["rows"] == before["rows"] + 1 == lake.table(S.EVENTS_TABLE).count()
+    lake.retire()
+    assert lake.leftovers(S.EVENTS_TABLE) == []
+    assert Lake(spark, lake.root).table(S.EVENTS_TABLE).filter("city = 'Natal'").count() >= 2
 
 
 def test_kept_and_rejected_rows_add_up(spark, tables):
