@@ -54,22 +54,25 @@ def choose_pivots(places: list[int], costs: list[int], count: int = EDITS + 1) -
 
 
 def _grams(words: DataFrame, frequency: dict[str, int]) -> DataFrame:
-    """The prefix grams of each word: (word, gram, place, size, pivot)."""
+    """The prefix grams of each word: (word, gram, place, size, pivot, last), the last one's rank with each."""
     rank = {gram: number for number, gram in enumerate(sorted(frequency, key=lambda g: (frequency[g], g)))}
 
     def placed(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows: list[tuple] = []
         for word in batch.column("word").to_pylist():
             grams = [word[i: i + GRAM] for i in range(len(word) - GRAM + 1)]
-            prefix = sorted(sorted(range(len(grams)), key=lambda i: (rank[grams[i]], i))[:PREFIX])
+            ranks = [rank[gram] for gram in grams]
+            last = sorted(ranks)[PREFIX - 1]
+            prefix = [i for i, own in enumerate(ranks) if own <= last]  # repeats of the last gram included
             pivots = choose_pivots(prefix, [frequency[grams[i]] for i in prefix])
-            rows += [(word, grams[i], i, len(word), i in pivots) for i in prefix]
-        columns = list(zip(*rows, strict=True)) or [()] * 5
-        types = (pa.string(), pa.string(), pa.int32(), pa.int32(), pa.bool_())
+            rows += [(word, grams[i], i, len(word), i in pivots, last) for i in prefix]
+        columns = list(zip(*rows, strict=True)) or [()] * 6
+        types = (pa.string(), pa.string(), pa.int32(), pa.int32(), pa.bool_(), pa.int32())
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                          ["word", "gram", "place", "size", "pivot"])
+                                          ["word", "gram", "place", "size", "pivot", "last"])
 
-    return map_batches(words.select("word"), placed, "word string, gram string, place int, size int, pivot boolean")
+    return map_batches(words.select("word"), placed,
+                       "word string, gram string, place int, size int, pivot boolean, last int")
 
 
 def near_words(words: DataFrame, folder: str) -> DataFrame:
@@ -81,17 +84,20 @@ def near_words(words: DataFrame, folder: str) -> DataFrame:
     frequency = dict(grams.groupBy("gram").count().collect())
     prefixes = stored(_grams(words.where(f"char_length(word) >= {LEAST_LETTERS}"), frequency), folder, "grams")
     # Where a gram can stand in a word one edit away, and how long that word is: the edit comes after or before it.
-    moves = ", ".join(f"struct({place} AS place, {size} AS size)" for place, size in (
-        ("place", "size"), ("place", "size + 1"), ("place + 1", "size + 1"), ("place", "size - 1"), ("place - 1", "size - 1")))
-    moved = prefixes.where("pivot").selectExpr("word", "gram", f"inline(array({moves}))")
+    moves = ", ".join(f"struct({by} AS moved, {grown} AS grown)" for by, grown in ((0, 0), (0, 1), (1, 1), (0, -1), (-1, -1)))
     # Half the letters of the shorter word, which the prefix side doesn't know.
     halves = prefixes.selectExpr("*", "explode(array_distinct(array(size div 2, (size - 1) div 2))) AS half")
-    known = moved.selectExpr("*", "least(size, char_length(word)) div 2 AS half")
-    keys = [side.selectExpr(f"word AS {name}", "gram", "place", "size", "explode(array("
-                            "struct(true, left(word, int(half))), struct(false, right(word, int(half))))) AS part")
-            .selectExpr(name, "xxhash64(gram, place, size, part) AS key")
-            for side, name in ((halves, "word"), (known, "other"))]
-    pairs = keys[0].join(keys[1], "key").where("levenshtein(word, other, 1) = 1").select("word", "other")
+    pivots = prefixes.where("pivot").selectExpr("*", f"inline(array({moves}))").selectExpr(
+        "*", "least(size, size + grown) div 2 AS half")
+    parts = "explode(array(true, false)) AS first"
+    letters = "IF(first, left(word, int(half)), right(word, int(half)))"
+    # A gram inside the half that the edit leaves alone keeps its place in it.
+    possible = ("IF(first, moved = 0 OR place + {0} > half, moved = grown OR size - place > half)").format(GRAM)
+    left = halves.selectExpr("*", parts).selectExpr(
+        "word", "last", f"xxhash64(gram, place, size, first, {letters}) AS key")
+    right = pivots.selectExpr("*", parts).where(possible).selectExpr(
+        "word AS other", "last AS other_last", f"xxhash64(gram, place + moved, size + grown, first, {letters}) AS key")
+    pairs = left.join(right, "key").where("other_last <= last AND levenshtein(word, other, 1) = 1").select("word", "other")
     return stored(pairs.union(pairs.select("other", "word")).distinct().toDF("word", "near"), folder, "near-words")
 
 
