@@ -28,10 +28,11 @@ from orderflow.operators.upsert import NEWER_OR_SAME_LOAD, changed_columns, merg
 from orderflow.plans import silver as S
 from orderflow.plans.refresh import COUNTS_TABLE, Steps, log_counts, merge_batch
 from orderflow.plans.gold import CITY_TABLE, FACT_TABLE, MERCHANT_TABLE, MINUTE_TABLE
-from orderflow.schemas import EVENT_COLUMNS, STATE_COLUMNS, WRITER_HEADER
+from orderflow.schemas import EVENT_COLUMNS, RAW_SCHEMA, STATE_COLUMNS, WRITER_HEADER
 from orderflow.session import prepare, run_root
 from orderflow.sources.landing import read_export, to_landing_text, write_landing
 from orderflow.sources.tables import Lake, as_view
+from orderflow.streaming.stalls import watch_stalls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -223,6 +224,18 @@ def created_minute_shifts(spark: SparkSession, folder: str) -> DataFrame:
                      .eqNullSafe(F.date_trunc("minute", "after_ts"))).alias("minute_changed")))
 
 
+def stalled_orders(spark: SparkSession, folder: str, limit_seconds: int = 3600) -> DataFrame:
+    """Unfinished orders that stood still for longer than the limit, watched while landing rows stream in.
+
+    The rows are first dealt to files by landing time, each of which becomes a micro-batch.
+    """
+    lake = _lake(spark, "stalls")
+    arriving = lake.path("arriving_rows")
+    landing(spark, folder).select(*RAW_SCHEMA.names).repartitionByRange(4, "file_modified").write.parquet(arriving)
+    rows = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", 1).parquet(arriving)
+    return watch_stalls(lake, rows, event_history(spark, folder), f"{lake.root}/_checkpoints/stalls", limit_seconds)
+
+
 def tied_latest_events(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose newest event is ambiguous on version, event and load time."""
     return Q.tied_latest_events(event_history(spark, folder))

@@ -92,3 +92,16 @@ SELECT source_file, file_modified, first_file, n_rows FROM (
          first_value(f.source_file) OVER (PARTITION BY content ORDER BY f.file_modified, f.source_file) AS first_file
   FROM landing_files f JOIN contents c ON f.source_file = c.source_file)
 WHERE source_file <> first_file"""
+
+STALLED_ORDERS_SQL = f"""WITH {EVENTS_MERGE_CTE},
+followed AS (
+  SELECT event_id, order_id, order_status, event_ts AS stalled_from, lead(event_ts) OVER (
+           PARTITION BY order_id ORDER BY event_ts, length(event_id), event_id) AS resumed_ts,
+         (SELECT max(ingestion_ts) FROM merged) AS now
+  FROM merged
+)
+SELECT event_id, order_id, order_status, stalled_from, resumed_ts,
+       (epoch_us(coalesce(resumed_ts, now)) - epoch_us(stalled_from)) // 1000000 AS stalled_seconds
+FROM followed
+WHERE order_status NOT IN ('DELIVERED', 'CANCELLED')
+  AND epoch_us(coalesce(resumed_ts, now)) - epoch_us(stalled_from) > 3600000000"""

@@ -77,6 +77,7 @@ class Lake:
         self.database = database or f"orderflow_{uuid.uuid4().hex[:10]}"
         self._made: set[str] = set()
         self._files: dict[str, str] = {}
+        self._created: dict[str, str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
                   f"LOCATION '{self.root}/_catalog'")
         self.notes: dict[str, dict] = self._stored_records(NOTES)
@@ -152,8 +153,13 @@ class Lake:
     def create(self, table: str, schema: T.StructType, location: str | None = None) -> None:
         """Declare an empty typed table; a rerun is a no-op."""
         if table not in self.current:
+            location = location or self.new_version(table)
+            storage, folder = self._storage(location)
+            if not storage.exists(folder):
+                self._made.add(location)
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl(schema)}) "
-                           f"USING parquet LOCATION '{location or self.new_version(table)}'")
+                           f"USING parquet LOCATION '{location}'")
+            self._created[table] = location
 
     def _declare(self, table: str, record: dict) -> None:
         """Point readers to a record: the catalog's table, or a view over the current parts."""
@@ -271,7 +277,8 @@ class Lake:
         """Folders that the published tables and the notes on unfinished work name."""
         records = list(self.current.values()) + [
             value for note in self.notes.values() for value in note.values() if isinstance(value, dict)]
-        return {folder for record in records
+        declared = {folder for table, folder in self._created.items() if self.exists(table)}
+        return declared | {folder for record in records
                 for folder in [record.get("location"), *record.get("parts", {}).values()] if folder}
 
     def leftovers(self, table: str) -> list[str]:

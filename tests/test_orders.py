@@ -13,7 +13,9 @@ from orderflow.operators.orders import state_history
 from orderflow.operators.quantiles import exact_percentiles
 from orderflow.plans import jobs as J
 from orderflow.plans import sql_restatements_orders as R
-from orderflow.schemas import RAW_SCHEMA
+from orderflow.schemas import EVENT_SCHEMA, RAW_SCHEMA
+from orderflow.sources.tables import Lake
+from orderflow.streaming.stalls import watch_stalls
 
 from compare import assert_same_rows, duck, spark_rows
 
@@ -24,6 +26,7 @@ CASES = {
     "gold_merchant_performance": R.GOLD_MERCHANT_PERFORMANCE_SQL,
     "gold_open_orders": R.GOLD_OPEN_ORDERS_SQL,
     "customer_retention": R.CUSTOMER_RETENTION_SQL,
+    "stalled_orders": R.STALLED_ORDERS_SQL,
     "repeated_landing_files": R.REPEATED_LANDING_FILES_SQL,
 }
 
@@ -76,3 +79,22 @@ def test_one_more_repeat_makes_files_unequal(spark):
                                   "source_file string, file_modified timestamp, header string")
     found = repeated_files(files, spark.createDataFrame(rows, RAW_SCHEMA)).collect()
     assert [(r.source_file, r.first_file, r.n_rows) for r in found] == [("b", "a", 3)]
+
+
+def test_stalls_are_reported_on_the_way_and_taken_back(spark, tmp_path):
+    """Made-up rows in three files, the second with an event that closes a gap; the run stops before the third."""
+    def line(event, time, status, landed):
+        return (event, "CREATED", f"2024-05-10T{time}Z", None, "o-1", *[None] * 9, status, "f",
+                dt.datetime(2024, 5, 10, *landed, tzinfo=dt.timezone.utc))
+
+    batches = [[line("e-1", "10:00:00", "PLACED", (12, 0)), line("e-3", "11:30:00", "CONFIRMED", (12, 0))],
+               [line("e-2", "10:40:00", "CONFIRMED", (12, 20))],
+               [line("e-4", "12:35:00", "DELIVERED", (13, 0))]]
+    seen, folder, lake = [], str(tmp_path / "rows"), J._lake(spark, "test-stalls")
+    history = spark.createDataFrame([], EVENT_SCHEMA)
+    for number, batch in enumerate(batches):
+        spark.createDataFrame(batch, RAW_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        watch_stalls(lake if number < 2 else Lake(spark, lake.root), spark.readStream.schema(RAW_SCHEMA).parquet(folder),
+                     history, f"{lake.root}/_checkpoints/stalls",
+                     report=lambda stalls: seen.append({r.event_id: r.stalled_seconds for r in stalls.collect()}))
+    assert seen == [{"e-1": 5400}, {}, {"e-3": 3900}]
