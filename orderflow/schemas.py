@@ -111,3 +111,4 @@ RAW_SCHEMA = T.StructType(
     + [T.StructField("source_file", T.StringType(), True),
        T.StructField("file_modified", T.TimestampType(), True)]
 )
+REFUSED_SCHEMA = struct(("source_file", "file_modified", "header", "_text"))
