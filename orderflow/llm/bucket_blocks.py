@@ -48,11 +48,16 @@ def compare_in_buckets(rows: DataFrame, compare: Callable[..., list[np.ndarray]]
         for group in _groups(batches, border):
             table = group["table"][0].as_py()
             keys = np.stack(group["keys"].to_numpy(zero_copy_only=False))
-            payload = np.stack([np.frombuffer(x, np.uint8) for x in group["payload"].to_pylist()])
-            own = group["own"].to_numpy()
-            out = compare(group["node"].to_numpy(), payload, _new_pairs(keys, own, table, group["low"][0] != group["high"][0]))
-            if len(out[0]):
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in out], names)
+            nodes, own = group["node"].to_numpy(), group["own"].to_numpy()
+            new = _new_pairs(keys, own, table, group["low"][0] != group["high"][0])
+            payload = [np.frombuffer(x, np.uint8) for x in group["payload"].to_pylist()]
+            lengths = np.array([len(x) for x in payload])
+            # Rows with payloads of different lengths can share a bucket by chance, but have nothing in common.
+            for length in np.unique(lengths).tolist():
+                at = np.flatnonzero(lengths == length)
+                out = compare(nodes[at], np.stack([payload[i] for i in at]), new[np.ix_(at, at)])
+                if len(out[0]):
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in out], names)
 
     return short_batches(dealt).mapInArrow(compared, schema)
 

@@ -5,9 +5,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from orderflow.llm import quality_rules, spelling_variants, term_search
+from orderflow.llm import bucket_blocks, quality_rules, spelling_variants, term_search
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -106,3 +107,11 @@ def test_pivots_are_the_cheapest_that_do_not_overlap():
     assert spelling_variants.choose_pivots([0, 1, 2], [5, 1, 5]) == [0, 2]
     assert spelling_variants.choose_pivots([0, 3, 4], [5, 2, 1]) == [0, 4]
     assert spelling_variants.choose_pivots([0, 1], [1, 1]) == []
+
+
+def test_rows_of_different_lengths_in_a_bucket_are_not_compared(spark):
+    rows = [(number, [7, 8], bytes(8 * (1 + number % 2))) for number in range(6)]
+    met = bucket_blocks.compare_in_buckets(
+        spark.createDataFrame(rows, "node long, keys array<int>, payload binary"),
+        lambda nodes, payload, new: [np.repeat(nodes, new.sum(1)), nodes[np.nonzero(new)[1]]], "a long, b long")
+    assert sorted(map(tuple, met.collect())) == [(a, b) for a in range(6) for b in range(6) if a != b and a % 2 == b % 2]
