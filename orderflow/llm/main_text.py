@@ -67,6 +67,7 @@ class Part:
     """A part of a page: an article, a piece of boilerplate, or what is around them."""
 
     kind: str  # "article", "boilerplate" or "page"
+    wrapper: int | None = None  # where its tag begins, if only a name or a form speaks for boilerplate
 
 
 @dataclass
@@ -80,7 +81,7 @@ class Block:
     keep: bool | None = None
 
 
-def cut_blocks(page: str) -> list[Block]:
+def cut_blocks(page: str, plain: frozenset[int] = frozenset()) -> list[Block]:
     """The page's blocks that have text, in page order."""
     part = Part("page")
     open_elements: list[tuple[str, Part]] = []
@@ -102,7 +103,7 @@ def cut_blocks(page: str) -> list[Block]:
             links = 0 if mark[2] else 1
         elif name in BLOCK_TAGS or name in HOLDERS:
             if name in HOLDERS:
-                part = _close(open_elements, name, part) if mark[2] else _open(open_elements, name, mark[4], part)
+                part = _close(open_elements, name, part) if mark[2] else _open(open_elements, name, mark[4], part, mark.start(), plain)
             blocks.append(block)
             block, links = Block(part), 0
     add(page[at:])
@@ -112,16 +113,20 @@ def cut_blocks(page: str) -> list[Block]:
     return [block for block in blocks if block.text]
 
 
-def _open(open_elements: list[tuple[str, Part]], name: str, attributes: str, part: Part) -> Part:
+def _open(open_elements: list[tuple[str, Part]], name: str, attributes: str, part: Part, at: int,
+          plain: frozenset[int]) -> Part:
     """The part that an element begins or goes on with; the part before it is kept for its end."""
     open_elements.append((name, part))
     if part.kind == "boilerplate":
         return part
+    if at in plain:
+        return Part("article") if name in ARTICLE_TAGS and part.kind == "page" else part
     names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if attributes else ""
     page_header = part.kind == "page" and (name == "header" or re.search(r"(?:^|\s)(?:site-|page-)?header\b", names, re.I))
-    if name in BOILERPLATE_TAGS or page_header or names and BOILERPLATE_NAMES.search(names) or (
-            attributes and HIDDEN.search(attributes + ">")):
-        return Part("boilerplate")
+    hidden = attributes and HIDDEN.search(attributes + ">")
+    if name in BOILERPLATE_TAGS or page_header or names and BOILERPLATE_NAMES.search(names) or hidden:
+        certain = hidden or page_header or name in BOILERPLATE_TAGS - {"form"}
+        return Part("boilerplate", None if certain else at)
     if name in ARTICLE_TAGS and part.kind == "page":
         return Part("article")
     return part
@@ -168,10 +173,29 @@ def decide(blocks: list[Block]) -> None:
 
 
 def extract(page: str | None) -> str:
-    """The page's main text: its text blocks, joined by empty lines."""
-    blocks = cut_blocks(page or "")
-    decide(blocks)
-    return "\n\n".join(block.text for block in blocks if block.keep)
+    """The page's main text: its text blocks, joined by empty lines.
+
+    Themes also give names like "sidebar-wrap" to elements around the whole page,
+    and some pages are one large form. Where nothing else is left of a page, the
+    first such element with prose in it counts as a plain one.
+    """
+    plain: frozenset[int] = frozenset()
+    while True:
+        blocks = cut_blocks(page or "", plain)
+        decide(blocks)
+        kept = [block.text for block in blocks if block.keep]
+        wrappers = [] if kept else [block.part.wrapper for block in blocks
+                                    if block.part.wrapper is not None and _is_prose(block)]
+        if not wrappers:
+            return "\n\n".join(kept)
+        plain |= {wrappers[0]}
+
+
+def _is_prose(block: Block) -> bool:
+    """Whether a block is long, with the usual share of stop words and few links."""
+    words = block.text.split(" ")
+    return (len(words) >= LONG_BLOCK and block.link_chars <= LINK_DENSITY * len(block.text)
+            and sum(word.strip(".,;:!?").lower() in STOP_WORDS for word in words) >= STOP_WORD_DENSITY * len(words))
 
 
 def extract_column(pages: DataFrame, *, page: str = "html", to: str = "text") -> DataFrame:

@@ -110,6 +110,15 @@ def test_main_text_leaves_out_boilerplate():
     assert main_text.extract(None) == main_text.extract("<script>x") == ""
 
 
+@pytest.mark.parametrize("wrapper", ["div class=content-sidebar-wrap", "div class=elementor-widget", "form action=x",
+                                     "main class='site-main no-sidebar'", "article class='post has-related'"])
+def test_wrappers_named_like_boilerplate_keep_the_article(wrapper):
+    text = "This is the first part of the story and it is long enough to be text in its own right."
+    page = f"<nav><a href=x>Home</a></nav><{wrapper}><div><p>{text}</p><div class=comments>{text}</div></div></{wrapper.split()[0]}>"
+    assert main_text.extract(page) == text
+    assert main_text.extract(f"<div hidden>{text}</div>") == ""
+
+
 def test_toxicity_finds_the_sentence(spark):
     clean = [prose(i, 30) + ". " + prose(i + 999, 20) + "." for i in range(300)]
     toxic = [text + " you are a foulword person." if i % 3 == 0 else text for i, text in enumerate(clean)]
