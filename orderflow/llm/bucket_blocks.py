@@ -18,17 +18,21 @@ from orderflow.llm.batches import short_batches
 
 #: Rows of a bucket that are compared with each other at once.
 BLOCK = 1024
+#: A payload of varying length counts as one row for each so many bytes.
+ROW_BYTES = 16_384
 
 
 def compare_in_buckets(rows: DataFrame, compare: Callable[..., list[np.ndarray]], schema: str,
-                       block: int = BLOCK) -> DataFrame:
+                       block: int = BLOCK, *, varying: bool = False) -> DataFrame:
     """Apply ``compare`` to all groups of rows (node long, keys array<int>, payload binary).
 
     It gets the nodes, a matrix of payload bytes and a matrix of the pairs of the
     group that no group of an earlier table holds, and returns the output columns.
+    Payloads of ``varying`` length come as a list, and blocks are sized by their bytes, too.
     """
-    placed = rows.select("node", F.posexplode("keys").alias("table", "key"))
-    shared = placed.groupBy("table", "key").agg(F.count("*").alias("size")).where("size > 1")
+    weight = F.ceil(F.length("payload") / ROW_BYTES) if varying else F.lit(1)
+    placed = rows.select("node", weight.alias("weight"), F.posexplode("keys").alias("table", "key"))
+    shared = placed.groupBy("table", "key").agg(F.count("*").alias("rows"), F.sum("weight").alias("size")).where("rows > 1")
     tables = placed.join(shared, ["table", "key"]).groupBy("node").agg(
         F.collect_list(F.struct("table", "key", "size")).alias("places"))
     members = rows.join(tables, "node").select("node", "keys", "payload", F.explode("places").alias("place"))
@@ -51,6 +55,11 @@ def compare_in_buckets(rows: DataFrame, compare: Callable[..., list[np.ndarray]]
             nodes, own = group["node"].to_numpy(), group["own"].to_numpy()
             new = _new_pairs(keys, own, table, group["low"][0] != group["high"][0])
             payload = [np.frombuffer(x, np.uint8) for x in group["payload"].to_pylist()]
+            if varying:
+                out = compare(nodes, payload, new)
+                if len(out[0]):
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in out], names)
+                continue
             lengths = np.array([len(x) for x in payload])
             # Rows with payloads of different lengths can share a bucket by chance, but have nothing in common.
             for length in np.unique(lengths).tolist():

@@ -7,8 +7,9 @@ the earliest point below the weight, and two texts agree in a slot with the
 probability of their weighted Jaccard similarity. Points are drawn in order of
 time, so most shingles are done after one. Bands of slots bring candidates
 together, signatures pick the strongest links among them, and these are verified
-on the whole texts' shingles. Where one of them fails, the other candidates of its
-bucket are verified too, nearest first, unless their texts are in one class by then.
+on the whole texts' shingles. Where one of them fails, the texts of its bucket meet
+again, and all candidates that are not in one class by then are verified there. Only
+links that join classes leave a bucket, so there are never more of them than texts.
 
 Texts with fewer than five words are one shingle. Texts without words (null,
 empty, only signs) are classes of their own. A repeated document id with equal
@@ -37,8 +38,8 @@ SIMILARITY = 0.8
 BANDS, BAND_SLOTS = 25, 5
 #: Signatures that agree less are not verified: five standard errors below the threshold.
 CANDIDATE = 0.62
-#: Candidates of each text that are verified before all others, after a strongest link failed.
-NEAREST = 8
+#: Bytes before the text where candidates are verified in their bucket: the signature and the text's class.
+HEAD = 2 * BANDS * BAND_SLOTS + 8
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -123,18 +124,35 @@ def _strongest_links(nodes: np.ndarray, payload: np.ndarray, new: np.ndarray) ->
     return [nodes[ends[:, 0]], nodes[ends[:, 1]], np.full(len(ends), group)]
 
 
-def _links_between_classes(nodes: np.ndarray, payload: np.ndarray, new: np.ndarray, most: int | None) -> list[np.ndarray]:
-    """Candidates of a group that are in different classes: the nearest ones of each text, or all."""
-    signatures, root = (np.ascontiguousarray(part) for part in np.split(payload, [-8], 1))
-    root = root.view(np.int64)[:, 0]
-    agree = _agreement(signatures.view(np.uint16), new & (root[:, None] != root))
-    chosen = agree > 0
-    if most and most < len(nodes):
-        nearest = np.zeros_like(chosen)
-        np.put_along_axis(nearest, np.argpartition(-agree, most - 1, 1)[:, :most], True, 1)
-        chosen &= nearest | nearest.T
-    left, right = np.nonzero(np.triu(chosen))
-    return [nodes[left], nodes[right]]
+def _links_between_classes(nodes: np.ndarray, payload: list[np.ndarray], new: np.ndarray, least: float) -> list[np.ndarray]:
+    """Verified links that join the classes of a group, fewer than its texts; every candidate they leave apart failed."""
+    heads = np.stack([row[:HEAD] for row in payload])
+    classes = np.unique(np.ascontiguousarray(heads[:, -8:]).view(np.int64)[:, 0], return_inverse=True)[1]
+    signatures = np.ascontiguousarray(heads[:, :-8]).view(np.uint16)
+    candidates = _agreement(signatures, new & (classes[:, None] != classes)) > 0
+    some = np.flatnonzero(candidates.any(1))
+    bags = {at: bag(payload[at][HEAD:]) for at in some.tolist()}
+    names = np.unique(np.concatenate([own for own, _ in bags.values()])) if bags else None
+    elements = {at: np.searchsorted(names, own) for at, (own, _) in bags.items()}
+    sizes = np.array([bags[at][1].sum() if at in bags else 0 for at in range(len(nodes))])
+    weight = np.zeros(len(names) if bags else 0, np.int64)
+    links = []
+    for at in some.tolist():
+        others = np.flatnonzero(candidates[at] & (classes != classes[at]))
+        others = others[others > at]
+        if not len(others):
+            continue
+        weight[elements[at]] = bags[at][1]
+        starts = np.cumsum([0, *(len(elements[other]) for other in others[:-1].tolist())])
+        shared = np.add.reduceat(np.minimum(weight[np.concatenate([elements[other] for other in others.tolist()])],
+                                            np.concatenate([bags[other][1] for other in others.tolist()])), starts)
+        weight[elements[at]] = 0
+        for other in others[shared / (sizes[at] + sizes[others] - shared) >= least].tolist():
+            if classes[other] != classes[at]:
+                links.append((at, other))
+                classes[classes == classes[other]] = classes[at]
+    ends = np.array(links, np.int64).reshape(-1, 2)
+    return [nodes[ends[:, 0]], nodes[ends[:, 1]]]
 
 
 def _verify(links: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -158,20 +176,14 @@ def _connect(signed: DataFrame, texts: DataFrame, checked: DataFrame, least: flo
     roots = connected_components(checked.where("near"), f"{folder}/classes-0")
     failed = checked.where("not near").select("group").distinct()
     ends = checked.join(failed, "group", "left_semi").select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    unsettled = stored(signed.join(ends, "node", "left_semi").select("node", "keys", "payload"), folder, "unsettled")
+    root = F.unhex(F.lpad(F.hex(F.coalesce("root", "node")), 16, "0"))
+    unsettled = stored(signed.join(ends, "node", "left_semi").join(texts, "node").join(roots, "node", "left").select(
+        "node", "keys", F.concat("payload", root, "text").alias("payload")), folder, "unsettled")
     if unsettled.isEmpty():
         return roots
-    for step, most in enumerate((NEAREST, None), 1):
-        classed = unsettled.join(roots, "node", "left").select(
-            "node", "keys", F.concat("payload", F.unhex(F.lpad(F.hex(F.coalesce("root", "node")), 16, "0"))).alias("payload"))
-        links = compare_in_buckets(classed, partial(_links_between_classes, most=most), "a long, b long").selectExpr(
-            "least(a, b) as a", "greatest(a, b) as b", "0L as group").join(checked, ["a", "b"], "left_anti")
-        found = stored(_verify(stored(links, folder, f"candidates-{step}"), texts, least), folder, f"checked-{step}")
-        near = found.where("near").select("a", "b")
-        if not near.isEmpty():
-            roots = connected_components(roots.toDF("a", "b").union(near), f"{folder}/classes-{step}")
-        checked = checked.union(found)
-    return roots
+    links = stored(compare_in_buckets(unsettled, partial(_links_between_classes, least=least), "a long, b long", varying=True),
+                   folder, "links-between-classes")
+    return connected_components(roots.toDF("a", "b").union(links), f"{folder}/classes-1")
 
 
 def text_node(text: str) -> Column:
