@@ -35,6 +35,11 @@ def short_batches(frame: DataFrame) -> DataFrame:
     return frame
 
 
+def number_columns(frame: DataFrame) -> DataFrame:
+    """The same rows with columns named c0, c1, ..., so that helper columns can't clash with them."""
+    return frame.toDF(*(f"c{at}" for at in range(len(frame.columns))))
+
+
 def text_bytes(column: str) -> Column:
     """A text column as UTF-8 bytes, null as no bytes."""
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm.batches import map_batches, read_table, text_bytes
+from orderflow.llm.batches import map_batches, number_columns, read_table, text_bytes
 
 #: Words in a window of a benchmark item.
 WINDOW = 13
@@ -228,7 +228,9 @@ def remove_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 
 
 def cut_contaminated(documents: DataFrame, items: DataFrame, *, text: str = "text") -> DataFrame:
-    """All documents, their texts without the passages of benchmark items."""
+    """All documents, their texts without the passages of benchmark items; columns of any name stay."""
+    names, text = documents.columns, f"c{documents.columns.index(text)}"
+
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         at = batch.schema.names.index(text)
         spans = batch.column("_spans").to_pylist()
@@ -236,16 +238,17 @@ def cut_contaminated(documents: DataFrame, items: DataFrame, *, text: str = "tex
                   for value, found in zip(batch.column(text), spans, strict=True)]
         return batch.set_column(at, batch.schema.field(at), pa.array(values, batch.schema.field(at).type))
 
-    marked = find_spans(documents, items, text=text)
-    return map_batches(marked, cut, marked.schema).drop("_words", "_spans", "_items")
+    marked = find_spans(number_columns(documents), items, text=text)
+    return map_batches(marked, cut, marked.schema).drop("_words", "_spans", "_items").toDF(*names)
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, *, text: str = "text",
                       coverage: int = COVERAGE) -> DataFrame:
-    """The documents whose share of benchmark words stays below one in ``coverage``."""
-    marked = find_spans(documents, items, text=text)
+    """The documents whose share of benchmark words stays below one in ``coverage``; columns of any name stay."""
+    marked = find_spans(number_columns(documents), items, text=f"c{documents.columns.index(text)}")
     hit = _hit_words()
-    return marked.where(~((hit > 0) & (hit * coverage >= F.col("_words")))).drop("_words", "_spans", "_items")
+    return marked.where(~((hit > 0) & (hit * coverage >= F.col("_words")))).drop(
+        "_words", "_spans", "_items").toDF(*documents.columns)
 
 
 def _hit_words():

@@ -4,13 +4,13 @@ Lines are compared as sequences of words. Equal lines are counted together by
 their hash. For lines that differ, every variant with one word left out becomes a
 key: two lines of equal length are one changed word apart if they leave out the
 same place and agree, and a line is one word longer than another if leaving out
-one gives the other. The earliest line with a key stands for it, so each line is
-compared with one line for each key and pairs are never listed. Variants are
-only made for lines that share their first or second half with another line,
-which any two lines one word apart do.
+one gives the other. For each key only the earliest lines count, so pairs are never
+listed. Variants are only made for lines that share their first or second half with
+another line, which any two lines one word apart do.
 
-The earliest line, by document id and place, stays. Lines below ``least_words``
-always stay. Null and empty texts stay as they are. A document that loses lines
+Lines are decided in order of document id and place: one goes only if an earlier
+line that stays is equal or one word apart. Lines with fewer than ``least_words``
+words and ``LEAST_BYTES`` bytes always stay. Null and empty texts stay as they are. A document that loses lines
 is left out if none of those it keeps has any text. Rows that repeat in full are one document.
 """
 
@@ -19,29 +19,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderflow.llm.batches import read_table
+from orderflow.llm.batches import number_columns, read_table
 from orderflow.llm.stored import stored
 from orderflow.session import run_root
 
 #: Shorter lines are never removed; lines from the second length on also if one word differs.
 LEAST_WORDS = 5
 LEAST_WORDS_NEAR = 10
+#: Lines of so many bytes count as long enough with fewer words, too: many scripts set no spaces.
+LEAST_BYTES = 30
 
 
 def _words(line: Column) -> Column:
     return F.split(F.trim(F.lower(line)), " ")
 
 
-def split_lines(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
-    """The lines with enough words: document, place, text and words.
+def split_lines(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS,
+                least_bytes: int | None = LEAST_BYTES) -> DataFrame:
+    """The lines with enough words or bytes: document, place, text and words.
 
     ``row`` tells documents with the same id and different texts apart. Lines are
     filtered inside their document's array, where each is split into words once.
     """
     lines = F.transform(F.split(text, "\n"), lambda line, place: F.struct(
         place.alias("place"), line.alias("line"), _words(line).alias("words")))
+
+    def long_enough(line: Column) -> Column:
+        words = F.size(line["words"]) >= least_words
+        return words | (F.octet_length(F.trim(line["line"])) >= least_bytes) if least_bytes else words
+
     return documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("row"),
-                            F.inline(F.filter(lines, lambda line: F.size(line["words"]) >= least_words)))
+                            F.inline(F.filter(lines, long_enough)))
 
 
 def _half_keys(words: Column) -> Column:
@@ -89,15 +97,11 @@ def find_repeats(documents: DataFrame, folder: str, *, least_words: int = LEAST_
     shared = half.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
     alike = firsts.join(half.join(shared, "half").select("hash").distinct(), "hash", "left_semi").select(
         F.col("first.row").alias("row"), F.col("first.place").alias("place"), "hash", "hash2", "first")
-    texts = split_lines(documents, least_words=least_words_near).select("row", "place", "line").join(
+    texts = split_lines(documents, least_words=least_words_near, least_bytes=None).select("row", "place", "line").join(
         alike, ["row", "place"]).dropDuplicates(["hash", "hash2"]).select("hash", "hash2", "first", _words("line").alias("words"))
     texts = stored(texts, folder, "alike-lines")
     variants = stored(_variants(texts), folder, "variants")
-    earliest = variants.groupBy("key").agg(*(F.min(F.when(F.col("side") == side, F.col("first"))).alias(f"first{side}") for side in range(3)))
-    other = F.when(F.col("side") == 0, F.col("first0")).when(F.col("side") == 1, F.col("first2")).otherwise(F.col("first1"))
-    near = variants.join(earliest, "key").select("hash", "hash2", "first", other.alias("earlier")).where("earlier < first")
-    near = near.groupBy("hash", "hash2").agg(F.min("earlier").alias("earlier"))
-    near = _verified(near, texts)
+    near = _verified(_beside_staying_lines(variants, folder), texts)
 
     removed = firsts.join(near, ["hash", "hash2"], "left").where("times > 1 or earlier is not null").select(
         "hash", "hash2", "first", "earlier")
@@ -106,6 +110,37 @@ def find_repeats(documents: DataFrame, folder: str, *, least_words: int = LEAST_
     ).select("doc_id", "row", "place", F.coalesce("earlier.doc_id", "first.doc_id").alias("kept_doc_id"))
 
 
+def _beside_staying_lines(variants: DataFrame, folder: str) -> DataFrame:
+    """The lines (hash, hash2) that share a key with an earlier line that stays, and the first such line.
+
+    A line without earlier neighbours stays, and lines next to it go; what is then
+    left without earlier neighbours stays, too, and so on until every line is decided.
+    """
+    def sides(name: str, state: Column) -> list[Column]:
+        return [F.min(F.when(state & (F.col("side") == side), F.col("first"))).alias(f"{name}{side}") for side in range(3)]
+
+    def across(name: str) -> Column:
+        return F.when(F.col("side") == 0, F.col(f"{name}0")).when(F.col("side") == 1, F.col(f"{name}2")).otherwise(F.col(f"{name}1"))
+
+    meeting = variants.groupBy("key").agg(*(F.count_if(F.col("side") == side).alias(f"lines{side}") for side in range(3))).where(
+        "lines0 > 1 or (lines1 > 0 and lines2 > 0)").select("key")
+    links = stored(variants.join(meeting, "key").withColumn("stays", F.lit(False)), folder, "shared-variants")
+    gone, step = None, 0
+    while True:
+        earliest = links.groupBy("key").agg(*sides("staying", F.col("stays")), *sides("open", ~F.col("stays")))
+        decided = stored(links.where("not stays").join(earliest, "key").select(
+            "hash", "hash2", "first", across("staying").alias("staying"), across("open").alias("open")).groupBy("hash", "hash2").agg(
+            F.min(F.when(F.col("staying") < F.col("first"), F.col("staying"))).alias("earlier"),
+            F.max(F.coalesce(F.col("open") < F.col("first"), F.lit(False))).alias("waits")), folder, f"decided-{step}")
+        found = decided.where("earlier is not null").select("hash", "hash2", "earlier")
+        gone = found if gone is None else gone.union(found)
+        if decided.where("earlier is null and waits").isEmpty():
+            return gone
+        links = stored(links.join(decided, ["hash", "hash2"], "left").where("earlier is null").select(
+            "hash", "hash2", "first", "key", "side", (F.col("stays") | ~F.col("waits")).alias("stays")), folder, f"shared-variants-{step}")
+        step += 1
+
+
 def _verified(near: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (line, earlier line) whose words are one edit apart."""
     both = near.join(texts.select("hash", "hash2", "words"), ["hash", "hash2"]).join(
@@ -120,13 +155,16 @@ def _verified(near: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def drop_repeated_lines(documents: DataFrame, folder: str, *, least_words: int = LEAST_WORDS) -> DataFrame:
-    """The documents without the lines that repeat an earlier one."""
+    """The documents without the lines that repeat an earlier one; columns of any name stay."""
+    names = documents.columns
+    doc_id, text = (f"c{names.index(name)}" for name in ("doc_id", "text"))
     removed = find_repeats(documents, folder, least_words=least_words).groupBy("row").agg(F.collect_set("place").alias("_removed"))
-    marked = documents.withColumn("_row", F.xxhash64("doc_id", "text")).join(removed.withColumnRenamed("row", "_row"), "_row", "left")
-    lines = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("_removed", place))
+    marked = number_columns(documents).withColumn("_row", F.xxhash64(doc_id, text)).join(removed.withColumnRenamed("row", "_row"), "_row", "left")
+    lines = F.filter(F.split(text, "\n"), lambda line, place: ~F.array_contains("_removed", place))
     kept = marked.withColumn("_lines", F.when(F.col("_removed").isNotNull(), lines))
     some = F.col("_lines").isNull() | F.exists("_lines", lambda line: line.rlike(r"\S"))
-    return kept.where(some).withColumn("text", F.coalesce(F.array_join("_lines", "\n"), "text")).select(*documents.columns)
+    return kept.where(some).withColumn(text, F.coalesce(F.array_join("_lines", "\n"), text)).select(
+        *(f"c{at}" for at in range(len(names)))).toDF(*names)
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm.batches import id_remainder, map_batches, read_table
+from orderflow.llm.batches import id_remainder, map_batches, number_columns, read_table
 
 #: Scores from here on mean toxic.
 THRESHOLD = 0.7
@@ -171,8 +171,9 @@ def score_column(documents: DataFrame, model: SentenceModel, *, text: str = "tex
 
 
 def drop_toxic(documents: DataFrame, model: SentenceModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below the threshold."""
-    return score_column(documents, model).where(F.col("_score") < threshold).drop("_score", "_sentence")
+    """The documents that score below the threshold, with all their columns, whatever their names."""
+    scored = score_column(number_columns(documents), model, text=f"c{documents.columns.index('text')}")
+    return scored.where(F.col("_score") < threshold).drop("_score", "_sentence").toDF(*documents.columns)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -220,3 +220,34 @@ def test_model_beats_word_counts_on_new_texts(spark, folder):
 @pytest.mark.parametrize("job", [similar_texts.group_texts, line_dedup.find_repeats])
 def test_empty_tables(spark, folder, job):
     assert job(spark.createDataFrame([], DOCUMENTS), f"{folder}/empty-{job.__name__}").count() == 0
+
+
+def test_lines_go_only_beside_a_line_that_stays(spark, folder):
+    words = prose(21, 20).split()
+    chain = [" ".join([f"new{at}" if at < changed else word for at, word in enumerate(words)]) for changed in range(6)]
+    kept = line_dedup.drop_repeated_lines(
+        spark.createDataFrame([(i, line, "") for i, line in enumerate(chain)], DOCUMENTS), f"{folder}/chain")
+    assert {r.doc_id for r in kept.collect()} == {0, 2, 4}
+
+
+def test_repeated_lines_without_spaces_go(spark, folder):
+    line = "这是一行没有空格但是足够长的文字"
+    rows = [(1, line, ""), (2, f"{line}\n短", ""), (3, "短", "")]
+    kept = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, DOCUMENTS), f"{folder}/no-spaces")
+    assert {r.doc_id: r.text for r in kept.collect()} == {1: line, 2: "短", 3: "短"}
+
+
+def test_columns_named_like_helpers_stay(spark, folder):
+    names = ["_row", "_removed", "_lines", "_words", "_spans", "_items", "_score", "_sentence", "_node", "token.ids", "c0"]
+    line = prose(4, 20)
+    rows = [(i, text, *(f"{name} {i}" for name in names)) for i, text in enumerate([line, f"{line}\n{prose(8, 20)}", None, ""])]
+    documents = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    items = spark.createDataFrame([("1", prose(5, 20))], "item_id string, text string")
+    model = toxicity.fit([prose(1, 9), prose(2, 9) + " foulword"] * 20, [0, 1] * 20)
+    for kept in (line_dedup.drop_repeated_lines(documents, f"{folder}/clash-lines"),
+                 similar_texts.drop_near_duplicates(documents, f"{folder}/clash-texts"),
+                 contamination.drop_contaminated(documents, items), contamination.cut_contaminated(documents, items),
+                 toxicity.drop_toxic(documents, model, 2.0)):
+        assert kept.columns == documents.columns
+        found = sorted(tuple(row) for row in kept.drop("text").collect())
+        assert found == [(row[0], *row[2:]) for row in rows]
