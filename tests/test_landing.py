@@ -5,9 +5,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from orderflow.operators.bronze import type_landing
-from orderflow.schemas import LANDING_FIELDS, READER_LAYOUT, WRITER_LAYOUT
-from orderflow.sources.landing import landing_files, raw_landing, to_landing_text, write_landing
+from orderflow.operators.bronze import bronze_rows, type_landing
+from orderflow.schemas import LANDING_FIELDS, READER_LAYOUT, WRITER_HEADER, WRITER_LAYOUT
+from orderflow.sources.landing import bind_by_header, landing_files, raw_landing, to_landing_text, write_landing
 
 from compare import spark_rows
 
@@ -112,3 +112,11 @@ def test_exported_text_comes_back_unchanged(spark, tmp_path):
     write_landing(text, str(tmp_path / "export"))
     found = {r.event_id: r.city for r in read_export(spark, str(tmp_path / "export")).collect()}
     assert found == {f"e-{i}": city for i, city in enumerate(cities)}
+
+
+def test_a_filter_on_fields_parses_each_line_once(spark):
+    # Made up for the test.
+    files = spark.createDataFrame([(f"{WRITER_HEADER}\n", "f", None)],
+                                  "_text string, source_file string, file_modified timestamp")
+    plan = bronze_rows(bind_by_header(files))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv(") == 1
