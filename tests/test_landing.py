@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators.bronze import bronze_rows, type_landing
 from orderflow.schemas import LANDING_FIELDS, READER_LAYOUT, WRITER_HEADER, WRITER_LAYOUT
+from orderflow.session import prepare
 from orderflow.sources.landing import bind_by_header, landing_files, raw_landing, to_landing_text, write_landing
 
 from compare import spark_rows
@@ -120,3 +121,19 @@ def test_a_filter_on_fields_parses_each_line_once(spark):
                                   "_text string, source_file string, file_modified timestamp")
     plan = bronze_rows(bind_by_header(files))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_csv(") == 1
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
+    prepare(spark)
+    for number in range(200):
+        (tmp_path / str(number)).mkdir()
+        (tmp_path / str(number) / "part.csv").write_text("a\n")
+    sc, status = spark.sparkContext, spark.sparkContext.statusTracker()
+    sc.setJobGroup("listing", "lists folders")
+    try:
+        files = landing_files(spark, str(tmp_path), streaming=False)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    stages = [s for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    assert stages and max(status.getStageInfo(s).numTasks for s in stages) <= 4 * sc.defaultParallelism
+    assert files.count() == 200
