@@ -7,7 +7,7 @@ from orderflow.operators.bronze import bronze_rows
 from orderflow.operators.marts import order_fact, orders_per_minute
 from orderflow.plans import silver as S
 from orderflow.plans.jobs import _lake
-from orderflow.sources.tables import Lake
+from orderflow.sources.tables import PIECES, Lake
 
 from compare import spark_rows
 
@@ -76,3 +76,18 @@ def test_kept_and_rejected_rows_add_up(spark, tables):
         kept, rejected = bronze_rows(raw).count(), rejected_rows(raw)
         assert kept + rejected.count() == raw.count()
         assert rejected.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_new_rows_are_added_to_a_part_without_writing_its_other_rows_again(spark, tables):
+    _, history, _ = _tables(spark, tables, "sf0.001")
+    lake = Lake(spark, _lake(spark, "test-pieces").root, part_bits=8)
+    S.publish_events(lake, history, history.limit(0))
+    before = lake.current[S.EVENTS_TABLE]
+    event = history.orderBy("event_id").limit(1)
+    for number in range(1, PIECES + 2):  # made-up ids that fall into the part of the first event
+        S.publish_events(lake, None, event.withColumn("event_id", F.lit(f"x-{number}")))
+        after = lake.current[S.EVENTS_TABLE]
+        if number < PIECES:
+            assert before["parts"].items() <= after["parts"].items()
+        assert after["rows"] == before["rows"] + number == lake.table(S.EVENTS_TABLE).count()
+    assert len([piece for piece in after["parts"] if piece.split("+")[0] == "0"]) < PIECES

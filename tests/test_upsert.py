@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from orderflow.operators.upsert import kept_from_few, upsert, written_by_few
 from orderflow.plans import silver as S
 from orderflow.schemas import EVENT_COLUMNS, EVENT_SCHEMA, STATE_COLUMNS, STATE_SCHEMA
 
@@ -136,3 +137,16 @@ def test_null_event_id_is_never_matched(spark):
     src = spark.createDataFrame([event(None, 1, 2, 2.0)], EVENT_SCHEMA)
     got = S.merge_events(tgt, src, ).select(F.col("total")).collect()
     assert sorted(r.total for r in got) == [1.0, 2.0]
+
+
+def test_a_few_changes_give_the_rows_of_the_whole_upsert(spark):
+    # Made-up rows: repeated and missing keys in the target, equal, older and newer ones in the source.
+    columns, guard = ["k", "v", "ingestion_ts"], "s_ingestion_ts >= t_ingestion_ts"
+    target = spark.createDataFrame([("a", 1, 5), ("a", 2, 9), ("b", 3, 5), (None, 4, 5), ("c", 5, None)],
+                                   "k string, v int, ingestion_ts int")
+    source = spark.createDataFrame([("a", 10, 7), ("b", 11, 4), (None, 12, 9), ("c", 13, 9), ("d", 14, None)],
+                                   target.schema)
+    whole = upsert(target, source, ["k"], columns, guard, inserted="new")
+    written = written_by_few(target, source, ["k"], columns, guard, "new")
+    parts = kept_from_few(target, source, ["k"], columns, guard).selectExpr("*", "false AS new").unionByName(written)
+    assert sorted(map(repr, parts.collect())) == sorted(map(repr, whole.collect()))
