@@ -150,3 +150,27 @@ def test_a_few_changes_give_the_rows_of_the_whole_upsert(spark):
     written = written_by_few(target, source, ["k"], columns, guard, "new")
     parts = kept_from_few(target, source, ["k"], columns, guard).selectExpr("*", "false AS new").unionByName(written)
     assert sorted(map(repr, parts.collect())) == sorted(map(repr, whole.collect()))
+
+
+def test_merging_dealt_sides_equals_the_join_and_shuffles_each_once(spark):
+    from orderflow.operators.upsert import NEWER_VERSION, NEWER_VERSION_NULL_OLDEST, upsert_in_place
+    from orderflow.sources.tables import DEALT, dealt_by_range
+
+    # Made up for the test, with repeated and missing keys in the target.
+    schema = "k string, updated_at int, ingestion_ts int, v double"
+    target = spark.createDataFrame(
+        [("a-1", 1, 1, 1.0), ("a-1", 9, 1, 1.5), ("a-2", None, 1, 2.0), (None, 1, 1, 3.0), ("x", 5, 5, 4.0),
+         *((f"b-{i}", i % 7, 1, None) for i in range(500))], schema)
+    source = spark.createDataFrame(
+        [("a-1", 5, 1, None), ("a-2", 1, 1, float("nan")), (None, 2, 2, 6.0), ("x", 5, 5, 7.0), ("new", 1, 1, 8.0),
+         *((f"b-{i}", 3, 2, float(i)) for i in range(250, 750))], schema)
+    for guard in (NEWER_VERSION, NEWER_VERSION_NULL_OLDEST):
+        joined = upsert(target, source, ["k"], target.columns, guard, inserted="new")
+        dealt = upsert_in_place(dealt_by_range(target, "k", 6), dealt_by_range(source, "k", 6), ["k"], target.columns,
+                                guard, DEALT, inserted="new")
+        assert sorted(map(repr, dealt.drop(*DEALT).collect())) == sorted(map(repr, joined.collect()))
+        plan = dealt._jdf.queryExecution().executedPlan().toString()
+        assert plan.split("Initial Plan")[0].count("Exchange hashpartitioning") == 2
+    with pytest.raises(Exception, match="several rows for key a-1"):
+        upsert_in_place(dealt_by_range(target, "k", 6), dealt_by_range(target, "k", 6), ["k"], target.columns,
+                        NEWER_VERSION, DEALT).collect()
