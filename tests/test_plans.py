@@ -39,3 +39,12 @@ def test_aggregations_combine_map_side(spark, tables):
     from orderflow.operators.marts import orders_per_minute
     plan = _plan(orders_per_minute(J.fact_plan(spark, tables["sf0.001"])))
     assert "partial_count" in plan and "partial_min" in plan
+
+
+def test_a_task_reads_few_megabytes_of_compressed_events(spark, tmp_path):
+    from orderflow.session import prepare
+
+    # Made-up random bytes: 160 MB in 40 files, more than two tasks may read.
+    spark.range(40, numPartitions=40).selectExpr("randstr(4000000, 1) AS text").write.parquet(str(tmp_path / "rows"))
+    tasks = prepare(spark).read.parquet(str(tmp_path / "rows")).rdd.getNumPartitions()
+    assert tasks >= 10
