@@ -17,10 +17,34 @@ def state_history(events: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
 
     The order state keeps an order's newest event only; here each run of events
     with equal content is a version. It holds from the version time of its first
-    event until that of the next version.
+    event until that of the next version. All of an order's versions are found in
+    one task, so events are shuffled once. Only orders with more than ``hot_rows``
+    events are split across tasks.
     """
-    runs = equal_runs(events.filter("order_id IS NOT NULL"), "order_id", NEWEST_EVENT_ORDER, ORDER_PAYLOAD,
-                      hot_rows=hot_rows)
+    known = events.filter("order_id IS NOT NULL")
+    hot = known.groupBy("order_id").agg(F.expr("count(1) AS _n")).filter(f"_n > {hot_rows}").select("order_id")
+    # Few orders can have so many events.
+    return _whole_orders(known.join(F.broadcast(hot), "order_id", "left_anti")).unionByName(
+        _split_orders(known.join(F.broadcast(hot), "order_id", "left_semi"), hot_rows))
+
+
+def _whole_orders(events: DataFrame) -> DataFrame:
+    """The versions of orders whose events fit in one task."""
+    order = f"(PARTITION BY order_id ORDER BY {', '.join(f'{c} ASC NULLS FIRST' for c in NEWEST_EVENT_ORDER)})"
+    placed = events.selectExpr(
+        "order_id", *ORDER_PAYLOAD, "updated_at", f"row_number() OVER {order} AS _place",
+        *[f"lag({c}) OVER {order} AS _{c}" for c in ORDER_PAYLOAD], "count(1) OVER (PARTITION BY order_id) AS _events")
+    same = " AND ".join(f"{c} <=> _{c}" for c in ORDER_PAYLOAD)
+    along = "(PARTITION BY order_id ORDER BY _place)"
+    return placed.filter(f"_place = 1 OR NOT ({same})").selectExpr(
+        "order_id", f"bigint(row_number() OVER {along}) AS version", *ORDER_PAYLOAD, "updated_at AS valid_from",
+        f"lead(updated_at) OVER {along} AS valid_to", f"lead(_place) OVER {along} IS NULL AS is_current",
+        f"coalesce(lead(_place) OVER {along}, _events + 1) - _place AS events")
+
+
+def _split_orders(events: DataFrame, hot_rows: int) -> DataFrame:
+    """The versions of orders with so many events that each is spread over many tasks."""
+    runs = equal_runs(events, "order_id", NEWEST_EVENT_ORDER, ORDER_PAYLOAD, hot_rows=hot_rows)
     ranking = ", ".join(f"{c} IS NOT NULL, {c}" for c in NEWEST_EVENT_ORDER)
     first = f"min_by(struct({', '.join(ORDER_PAYLOAD)}, updated_at), struct({ranking})) AS first"
     versions = runs.groupBy("order_id", F.col("_run").alias("version")).agg(

@@ -45,6 +45,13 @@ def test_busy_orders_are_split_without_changing_their_history(spark, tables):
     assert whole == split and len(whole) > 100
 
 
+def test_events_are_shuffled_once_for_the_history_of_orders(spark, tables):
+    history = state_history(J.event_history(spark, tables["sf0.001"]))
+    history.collect()
+    final = history._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("ShuffleQueryStage") == 1
+
+
 def test_current_versions_hold_the_rebuilt_state(spark, tables):
     folder, columns = tables["odd"], ["order_id", "order_status", "total", "city"]
     current = J.order_state_history(spark, folder).filter("is_current").select(*columns)
