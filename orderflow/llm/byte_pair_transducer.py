@@ -1,13 +1,12 @@
-"""Byte-level BPE as a finite-state transducer that is determinised as it is used.
+"""Byte-level BPE as a finite-state transducer that is followed one path at a time.
 
 A sequence of tokens is what the merges make of a text exactly if no merge would
 join two neighbours across their border. So a match can be read from left to
 right: a path is the last complete token plus the start of the next one, and a
 path may complete a token only where that token can follow the one before it.
-All open paths together are one state. Tokens that all paths share are given out
-at once, which takes no more lookahead than the longest token. States and their
-steps are made when a byte first needs them, and forgotten when there are too
-many.
+Only one path leads to the end of each byte, so the paths are tried one after the
+other, longer tokens first, and no place is come to twice. Which tokens can be
+neighbours is remembered.
 
 Decoding looks up each id's bytes; a small state machine turns bytes into
 characters as they come, also when a character is split between two calls.
@@ -36,9 +35,7 @@ from orderflow.llm.pieces import PieceEncoder
 
 #: What a text is split by before the merges: the pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: States that are kept before the transducer is made anew.
-STATES = 200_000
-#: Pairs of tokens that are remembered longer than the states, since they take more time to find out.
+#: Pairs of tokens that are remembered before they are forgotten.
 NEIGHBOURS = 1_000_000
 #: Matches whose ids are kept before they are forgotten, and the length from which none is.
 WORDS, LONG_WORD = 150_000, 64
@@ -83,10 +80,13 @@ class Merges:
 
     def can_follow(self, before: bytes, after: bytes) -> bool:
         """Whether no merge joins the two tokens across their border."""
-        # At equal ranks, the merge further left comes first.
-        return not any(
-            (rank := self.ranks.get(a + b, NEVER)) < until_a and rank <= until_b and rank < NEVER
-            for a, until_a in self.borders(before)[1] for b, until_b in self.borders(after)[0])
+        for a, until_a in self.borders(before)[1]:
+            for b, until_b in self.borders(after)[0]:
+                rank = self.ranks.get(a + b, NEVER)
+                # At equal ranks, the merge further left comes first.
+                if rank < until_a and rank <= until_b and rank < NEVER:
+                    return False
+        return True
 
 
 class Transducer:
@@ -96,79 +96,53 @@ class Transducer:
         self.merges = Merges(ranks)
         self.neighbours: dict[int, bool] = {}
         self.tokens = {rank: token for token, rank in ranks.items()}
-        # The tokens' bytes as a tree: the node after a node and a byte, and the token that ends in a node.
-        self.after: dict[int, int] = {}
-        self.ending, self.inner = [-1], [True]
-        for token, rank in ranks.items():
-            node = 0
-            for byte in token:
-                self.inner[node] = True
-                key = node << 8 | byte
-                node = self.after.get(key, 0)
-                if not node:
-                    node = self.after[key] = len(self.ending)
-                    self.ending.append(-1)
-                    self.inner.append(False)
-            self.ending[node] = rank
-        self._forget()
-
-    def _forget(self) -> None:
-        # A path: the last token all paths share, those it completed since, and the node its next token is at.
-        # The path that has just completed a token comes last.
-        start = (((-1,), 0),)
-        if len(self.neighbours) > NEIGHBOURS:
-            self.neighbours.clear()
-        self.numbers = {start: 0}
-        self.states = [start]
-        self.steps: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
-        self.ends: list[tuple[int, ...]] = [()]
+        self.lengths = {rank: len(token) for token, rank in ranks.items()}
+        self.longest = max(self.lengths.values())
+        # The tokens' bytes as a tree: a node holds the nodes after it and the longest token that ends in it or before.
+        self.tree: tuple[dict, int] = {}, -1
+        # The longest token that each token begins with.
+        self.shorter: dict[int, int] = {}
+        for token, rank in sorted(ranks.items(), key=lambda item: len(item[0])):
+            after, longest = self.tree
+            for byte in token[:-1]:
+                after, longest = after.setdefault(byte, ({}, longest))
+            after[token[-1]] = {}, rank
+            self.shorter[rank] = longest
 
     def encode(self, match: bytes) -> list[int]:
         """The ids of one match."""
-        if len(self.states) > STATES:
-            self._forget()
-        steps, state, out = self.steps, 0, []
-        for byte in match:
-            state, given = steps[state].get(byte) or self._step(state, byte)
-            if given:
-                out += given
-        out += self.ends[state]
-        return out
+        neighbours, lengths, shorter, tree, longest = self.neighbours, self.lengths, self.shorter, self.tree, self.longest
+        if len(neighbours) > NEIGHBOURS:
+            neighbours.clear()
+        path, before, at, end = [], -1, 0, len(match)
+        while at < end:
+            after, token = tree
+            for byte in match[at:at + longest]:
+                node = after.get(byte)
+                if node is None:
+                    break
+                after, token = node
+            while before >= 0:
+                if token < 0:
+                    # No token can follow here, so the one before was wrong.
+                    token = path.pop()
+                    at -= lengths[token]
+                    before = path[-1] if path else -1
+                else:
+                    fits = neighbours.get(before << 32 | token)
+                    if self._can_follow(before, token) if fits is None else fits:
+                        break
+                token = shorter[token]
+            path.append(token)
+            at += lengths[token]
+            before = token
+        return path
 
     def _can_follow(self, before: int, after: int) -> bool:
-        key = before << 32 | after
-        found = self.neighbours.get(key)
-        if found is None:
-            found = self.neighbours[key] = before < 0 or self.merges.can_follow(self.tokens[before], self.tokens[after])
+        found = self.merges.can_follow(self.tokens[before], self.tokens[after])
+        self.neighbours[before << 32 | after] = found
         return found
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Follow all paths of a state over a byte, and number the state that they lead to."""
-        paths, complete = [], None
-        for tokens, node in self.states[state]:
-            node = self.after.get(node << 8 | byte)
-            if node is None:
-                continue
-            if self.inner[node]:
-                paths.append((tokens, node))
-            token = self.ending[node]
-            if token >= 0 and self._can_follow(tokens[-1], token):
-                complete = (*tokens, token)
-        paths.append((complete, 0))
-        shared = 1
-        while all(len(tokens) > shared and tokens[shared] == complete[shared] for tokens, _ in paths):
-            shared += 1
-        given = complete[1:shared]
-        target = tuple((tokens[shared - 1:], node) for tokens, node in paths) if given else tuple(paths)
-        number = self.numbers.get(target)
-        if number is None:
-            number = self.numbers[target] = len(self.states)
-            self.states.append(target)
-            self.steps.append({})
-            self.ends.append(complete[shared:])
-        self.steps[state][byte] = number, given
-        return number, given
-
 
 class StreamDecoder:
     """Turns ids into text as they come; a character split between two calls waits for its rest."""

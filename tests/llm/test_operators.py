@@ -5,8 +5,10 @@ All texts, pages and vectors here are made up for the tests.
 
 import base64
 import hashlib
+import itertools
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -45,6 +47,21 @@ def test_transducer_equals_the_public_library():
     assert "".join(stream.feed([i]) for i in library.encode_ordinary("a 😀 中")) == "a 😀 中"
 
 
+def test_new_words_leave_nothing_behind_in_the_transducer():
+    """Made-up words of a few syllables, each encoded once."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        transducer = byte_pair_transducer.Transducer(byte_pair_transducer.read_ranks(file.read()))
+    words = ["".join(parts).encode() for parts in itertools.product(("an", "ther", "ing", "ou", "ble", "st"), repeat=5)]
+    for word in words[::2]:
+        transducer.encode(word)
+    tracemalloc.start()
+    for word in words[1::2]:
+        assert b"".join(map(transducer.tokens.__getitem__, transducer.encode(word))) == word
+    grown = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert grown < 50 * len(words)
+
+
 def test_token_ids_survive_the_coder():
     ids = np.random.default_rng(1).zipf(1.3, 30_000).clip(0, 50_000).astype(np.uint32)
     for part in (ids, ids[:1], np.full(500, 7, np.uint32)):
